@@ -42,8 +42,9 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for job outputs.
 
     ``creditlens.output.dir`` when set, else the cluster's checkpoint folder
-    (``spark.checkpoint.dir``).  Both must name storage every executor can
-    reach; a machine-local temporary folder would not survive a lost node.
+    (``spark.checkpoint.dir``), else the session's warehouse folder.  All
+    must name storage every executor can reach; a machine-local temporary
+    folder would not survive a lost node.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
@@ -51,9 +52,8 @@ def output_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            f"no output location: pass out_dir, or set {OUTPUT_DIR_CONF} "
-            "or spark.checkpoint.dir on the session")
+        # The warehouse folder is the session's own table storage.
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
@@ -73,3 +73,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         return output_root(spark)
     return root.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder, set from the output root only if unset."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    target = configured or f"{output_root(spark)}/creditlens/checkpoints"
+    sc.setCheckpointDir(target)
+    return sc.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Partitions keep their number, order and row order, so partition ids seen
+    by later steps are stable even if executors are lost and tasks rerun.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
