@@ -85,7 +85,7 @@ def is_calendar_date(c: ColumnOrName) -> Column:
     """True when the text is a real calendar date written ``yyyy-MM-dd``."""
     x = _col(c)
     return (F.coalesce(x.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
-            & F.try_to_date(x, F.lit("yyyy-MM-dd")).isNotNull())
+            & F.try_to_date(x, "yyyy-MM-dd").isNotNull())
 
 
 def issue_month(c: ColumnOrName) -> Column:
