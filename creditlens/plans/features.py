@@ -29,7 +29,7 @@ TENURE_YEARS_SQL = f"""WITH {CURRENT_LOANS_SQL}
 SELECT loan_id, work_year, {_TENURE_SQL} AS tenure FROM current_loans"""
 
 
-def tenure_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_tenure_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded whole years of work tenure per current loan."""
     cur = loans(spark, data_dir, ["work_year"])
     return cur.select("loan_id", "work_year", tenure_years("work_year").alias("tenure"))
@@ -50,7 +50,7 @@ CREDIT_AGE_MONTHS_SQL = f"""WITH {CURRENT_LOANS_SQL}
 SELECT loan_id, earlies_credit_mon, CAST({_CREDIT_AGE_SQL} AS INTEGER) AS credit_age FROM current_loans"""
 
 
-def credit_age_months_job(spark: SparkSession, data_dir: str, as_of_year: int = 2021) -> DataFrame:
+def loan_credit_age_months(spark: SparkSession, data_dir: str, as_of_year: int = 2021) -> DataFrame:
     """Months from each current loan's first credit month to December of ``as_of_year``."""
     cur = loans(spark, data_dir, ["earlies_credit_mon"])
     return cur.select("loan_id", "earlies_credit_mon",

@@ -59,7 +59,7 @@ SELECT line_id,
 FROM d"""
 
 
-def positional_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def positional_loan_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan id, amount and industry of every non-header line, picked by position."""
     d = _data_lines(spark, data_dir)
     return d.select("line_id",

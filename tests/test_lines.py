@@ -13,7 +13,7 @@ from creditlens.sources.csv_lines import HEADER_LINE, good_lines, parse_loan_lin
 @pytest.mark.parametrize("data", ["sf001", "odd"])
 def test_positional_jobs(spark, request, data, out_dir):
     d = request.getfixturevalue(data)
-    check_against_sql(L.positional_fields_job(spark, d), d, L.POSITIONAL_FIELDS_SQL)
+    check_against_sql(L.positional_loan_fields(spark, d), d, L.POSITIONAL_FIELDS_SQL)
     check_against_sql(L.industry_counts_from_lines(spark, d, out_dir=out_dir + "/i"), d,
                       L.INDUSTRY_COUNTS_FROM_LINES_SQL, ordered=True)
     check_against_sql(L.loan_amount_histogram_from_lines(spark, d, out_dir=out_dir + "/h"), d,

@@ -10,9 +10,9 @@ from creditlens.plans import quality as Q
 
 CASES = [
     (Fe.amount_buckets, Fe.AMOUNT_BUCKETS_SQL),
-    (Fe.tenure_years_job, Fe.TENURE_YEARS_SQL),
+    (Fe.loan_tenure_years, Fe.TENURE_YEARS_SQL),
     (Fe.issue_month_index, Fe.ISSUE_MONTH_INDEX_SQL),
-    (Fe.credit_age_months_job, Fe.CREDIT_AGE_MONTHS_SQL),
+    (Fe.loan_credit_age_months, Fe.CREDIT_AGE_MONTHS_SQL),
     (Fe.fill_missing_values, Fe.FILL_MISSING_VALUES_SQL),
     (Fe.decoded_loan_features, Fe.DECODED_LOAN_FEATURES_SQL),
     (Fe.feature_summary_stats, Fe.FEATURE_SUMMARY_STATS_SQL),
