@@ -34,6 +34,7 @@ def write_csv(df: DataFrame, path: str, decimals: int = 6) -> str:
     (format_csv(df, decimals).write.mode("errorifexists")
      .option("header", False).option("nullValue", "").option("emptyValue", "")
      .option("quoteAll", False).option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
@@ -41,7 +42,9 @@ def write_csv(df: DataFrame, path: str, decimals: int = 6) -> str:
 def read_csv_report(spark, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a headerless CSV report back with an explicit schema."""
     return (spark.read.schema(schema).option("header", False)
-            .option("nullValue", "").option("encoding", "UTF-8").csv(path))
+            .option("nullValue", "").option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
 
 
 def industry_line(industry: Column, count: Column) -> Column:
@@ -63,3 +66,17 @@ def write_lines(df: DataFrame, line: Column, order: list[Column], path: str) ->
     """
     df.orderBy(*order).select(line.alias("value")).write.mode("errorifexists").text(path)
     return path
+
+
+def read_loan_csv(spark, path: str, schema: T.StructType | None = None, sep: str = ",") -> DataFrame:
+    """Read loan CSV files with a header row using the explicit loan schema.
+
+    An explicit schema avoids the extra inference pass and keeps text dates as
+    text (inference would turn ``yyyy-MM-dd`` into dates).
+    """
+    from creditlens.schema import LOAN_SCHEMA
+
+    return (spark.read.schema(schema or LOAN_SCHEMA).option("header", True).option("sep", sep)
+            .option("enforceSchema", False).option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))

@@ -66,3 +66,18 @@ def test_report_lines(spark, sf001, out_dir):
     check_against_sql(df, sf001, R.REPORT_LINES_SQL)
     assert _read_parts(f"{out_dir}/amount") == [
         r["line"] for r in df.where("report = 'amount'").orderBy("line_no").collect()]
+
+
+def test_read_loan_csv_roundtrip(spark, sf001, out_dir):
+    from creditlens.schema import LOAN_COLUMNS
+    from creditlens.sources.reports import read_loan_csv
+
+    src = spark.read.parquet(f"{sf001}/loan_records.parquet").select(*LOAN_COLUMNS).limit(500)
+    rows = src.collect()
+    (spark.createDataFrame(rows, src.schema).write.option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(out_dir))
+    back = read_loan_csv(spark, out_dir)
+    assert back.columns == LOAN_COLUMNS
+    diff = back.exceptAll(spark.createDataFrame(rows, src.schema))
+    assert diff.count() == 0, diff.limit(3).collect()
