@@ -97,9 +97,20 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("errorifexists").parquet(
-            f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:8]}")
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as ``version`` and return the written rows."""
+        path = f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def read_all(self, schema: T.StructType | None = None) -> DataFrame | None:
+        """Union of all committed versions, one folder per version (an append-only log)."""
+        chosen: dict[int, str] = {}
+        for version, path in self._versions():
+            chosen.setdefault(version, path)
+        if not chosen:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*chosen.values())
 
 
 def upsert(prev: DataFrame, updates: DataFrame, keys: Sequence[str],

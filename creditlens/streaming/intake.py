@@ -33,26 +33,46 @@ from creditlens.streaming.common import (
 
 
 def _first_delivery_state(values: Sequence[str]):
-    """State function: per loan, the earliest (received_at, source_file) delivery's values."""
+    """State function: per loan, the earliest (received_at, source_file) delivery's values.
+
+    Most loans arrive once, so the common path reads one row with plain
+    indexing instead of concatenating and sorting frames.
+    """
+    names = list(values)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["__r", "source_file"], kind="mergesort")
-        best = rows.iloc[0]
-        cand = (int(best["__r"]), str(best["source_file"]))
-        new_vals = [None if pd.isna(best[v]) else best[v] for v in values]
-        out: list[list] = []
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        r = rows["__r"].to_numpy()
+        sf = rows["source_file"].to_numpy()
+        best = 0
+        for j in range(1, len(r)):
+            if (r[j], sf[j]) < (r[best], sf[best]):
+                best = j
+        cand = (int(r[best]), str(sf[best]))
+        new_vals = []
+        for v in names:
+            x = rows[v].iat[best]
+            new_vals.append(None if pd.isna(x) else x)
+        columns: dict[str, list] = {v: [] for v in names}
+        deltas: list[int] = []
         if state.exists:
             old = state.get
             if cand < (int(old[0]), str(old[1])):
-                out.append([*old[2:], -1])
-                out.append([*new_vals, 1])
+                for v, x in zip(names, old[2:]):
+                    columns[v].append(x)
+                deltas.append(-1)
+                for v, x in zip(names, new_vals):
+                    columns[v].append(x)
+                deltas.append(1)
                 state.update((*cand, *new_vals))
         else:
-            out.append([*new_vals, 1])
+            for v, x in zip(names, new_vals):
+                columns[v].append(x)
+            deltas.append(1)
             state.update((*cand, *new_vals))
-        frame = pd.DataFrame(out, columns=[*values, "delta"], dtype=object)
-        yield frame
+        columns["delta"] = deltas
+        yield pd.DataFrame(columns, dtype=object)
 
     return step
 
@@ -125,40 +145,39 @@ def streaming_employer_shares(spark: SparkSession, data_dir: str, out_dir: str |
     return with_total_share(counts.select("employer_type", "count"))
 
 
-def _intake_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    n = sum(len(b) for b in batches)
-    new = 0 if state.exists else 1
-    if not state.exists:
-        state.update((True,))
-    yield pd.DataFrame({"day_start": [key[0]], "deliveries": [n], "new_loans": [new]})
-
-
 def daily_intake_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         checkpoint_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Deliveries and distinct loans per UTC day of arrival; no delivery is dropped as late.
 
-    State is one flag per (day, loan) — it grows with the loans seen, since
-    arbitrarily late deliveries must still count.
+    Two JVM streaming queries over the same source: a plain count of
+    deliveries per day, and a (day, loan) deduplication followed by a count
+    of loans per day.  Neither uses a watermark, since arbitrarily late
+    deliveries must still count; the dedup state holds one entry per
+    (day, loan) seen.
     """
     out, ck = stream_dirs(spark, "daily_intake_counts", out_dir, checkpoint_dir)
     stream = table_stream(spark, data_dir, "loan_records", max_files_per_trigger)
     day = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("received_at")) / 86400) * 86400)
-    per_loan = (stream.select(day.alias("day_start"), "loan_id")
-                .groupBy("day_start", "loan_id")
-                .applyInPandasWithState(
-                    _intake_state, "day_start TIMESTAMP, deliveries LONG, new_loans LONG",
-                    "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout))
-    daily = per_loan.groupBy("day_start").agg(F.sum("deliveries").alias("deliveries"),
-                                              F.sum("new_loans").alias("loans"))
-    table = VersionedTable(spark, f"{out}/daily")
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(before=batch_id, schema=batch.schema)
-        table.write(upsert(prev, batch, ["day_start"]), batch_id)
-
-    run_available(daily.writeStream.outputMode("update").foreachBatch(commit), ck)
-    return table.read(schema=daily.schema).select("day_start", "deliveries", "loans")
+    staged = stream.select(day.alias("day_start"), "loan_id")
+    flows = {
+        "deliveries": staged.groupBy("day_start").agg(F.count(F.lit(1)).alias("deliveries")),
+        "loans": (staged.dropDuplicates(["day_start", "loan_id"])
+                  .groupBy("day_start").agg(F.count(F.lit(1)).alias("loans"))),
+    }
+    results = {}
+    for name, agg in flows.items():
+        table = VersionedTable(spark, f"{out}/{name}")
+
+        def commit(batch: DataFrame, batch_id: int, table=table) -> None:
+            prev = table.read(before=batch_id, schema=batch.schema)
+            table.write(upsert(prev, batch, ["day_start"]), batch_id)
+
+        run_available(agg.writeStream.outputMode("update").foreachBatch(commit), f"{ck}/{name}")
+        results[name] = table.read(schema=agg.schema)
+    return (results["deliveries"].join(results["loans"], "day_start", "full_outer")
+            .select("day_start", F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"),
+                    F.coalesce("loans", F.lit(0)).cast("bigint").alias("loans")))
 
 
 # Final results once the whole table has streamed in: each loan counted by

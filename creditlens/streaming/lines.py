@@ -35,11 +35,13 @@ def incremental_loan_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out, ck = stream_dirs(spark, "incremental_loan_ingest", out_dir, checkpoint_dir)
     table = VersionedTable(spark, f"{out}/loans")
+    classified = VersionedTable(spark, f"{out}/classified")
     quarantine = VersionedTable(spark, f"{out}/quarantine")
     stream = table_stream(spark, data_dir, "loan_csv_lines", max_files_per_trigger)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_loan_lines(batch)
+        # Parse once into a written table; quarantine and loans are cut from it.
+        parsed = classified.write(parse_loan_lines(batch), batch_id)
         quarantine.write(bad_lines(parsed), batch_id)
         fresh = good_lines(parsed)
         prev = table.read(before=batch_id, schema=fresh.schema)
@@ -59,9 +61,11 @@ def streaming_default_scoring(spark: SparkSession, data_dir: str, out_dir: str |
     """Score each newly landed loan line for default risk as it arrives.
 
     A logistic model is fitted in batch on all labelled current loans; the
-    fitted indexer, assembler and model are stateless transformers, so they
-    apply to the stream directly.  Scores go to an exactly-once parquet file
-    sink: ``file_name, line_no, loan_id, probability, prediction``.
+    fitted indexer, assembler and model are stateless transformers applied to
+    each micro-batch.  Every batch's lines are parsed once into a written
+    table, bad lines are quarantined, and the scores of the good lines
+    (``file_name, line_no, loan_id, probability, prediction``) are appended
+    as that batch's folder of the scores log, written once per batch id.
     """
     out, ck = stream_dirs(spark, "streaming_default_scoring", out_dir, checkpoint_dir)
     train = cut_lineage(prepared_loans(spark, data_dir).where(F.col(LABEL).isin(0, 1)))
@@ -69,13 +73,21 @@ def streaming_default_scoring(spark: SparkSession, data_dir: str, out_dir: str |
     vec = assembler()
     fitted = MODELS["logistic_regression"]().fit(vec.transform(index_categories(train, indexer)))
 
+    classified = VersionedTable(spark, f"{out}/classified")
+    quarantine = VersionedTable(spark, f"{out}/quarantine")
+    log = VersionedTable(spark, f"{out}/scores")
     stream = table_stream(spark, data_dir, "loan_csv_lines", max_files_per_trigger)
-    rows = model_rows(good_lines(parse_loan_lines(stream)), keep=("file_name", "line_no"))
-    predictions = fitted.transform(vec.transform(index_categories(rows, indexer)))
-    scores = scored(predictions, ["file_name", "line_no", "loan_id"])
-    run_available(scores.writeStream.format("parquet").option("path", f"{out}/scores")
-                  .outputMode("append"), ck)
-    return spark.read.parquet(f"{out}/scores")
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = classified.write(parse_loan_lines(batch), batch_id)
+        quarantine.write(bad_lines(parsed), batch_id)
+        rows = model_rows(good_lines(parsed), keep=("file_name", "line_no"))
+        predictions = fitted.transform(vec.transform(index_categories(rows, indexer)))
+        log.write(scored(predictions, ["file_name", "line_no", "loan_id"]), batch_id)
+
+    run_available(stream.writeStream.foreachBatch(score_batch), ck)
+    schema = "file_name STRING, line_no INT, loan_id BIGINT, probability DOUBLE, prediction DOUBLE"
+    return log.read_all(schema=spark.createDataFrame([], schema).schema)
 
 
 def newest_good_lines(parsed: DataFrame) -> DataFrame:
