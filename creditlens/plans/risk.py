@@ -160,3 +160,40 @@ def repeat_borrower_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("loan_id", "user_id", "month_index", F.col("seq").alias("loan_seq"),
                     F.col("prev_loan_id"),
                     (F.col("month_index") - F.col("prev_month_index")).cast("int").alias("gap_months"))
+
+
+DEFAULT_RATE_BY_REGION_SQL = f"""{_LABELLED}
+SELECT CAST(CASE WHEN NOT isnan(region) THEN region END AS BIGINT) AS region, {_RATE_SQL},
+  sum(total_loan) FILTER (WHERE isfinite(total_loan)) AS principal
+FROM lab GROUP BY 1 ORDER BY default_rate DESC, region ASC NULLS LAST"""
+
+
+def default_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate and finite principal of labelled current loans per region code.
+
+    Region codes are whole numbers stored as doubles; NULL and NaN form one
+    NULL group.  Rows are ordered by default rate, highest first.
+    """
+    cur = loans(spark, data_dir, ["region", "is_default", "total_loan"])
+    region = F.when(~F.isnan("region"), F.col("region")).cast("bigint").alias("region")
+    return (default_rate_by(cur, [region], extra=[finite_sum(F.col("total_loan")).alias("principal")])
+            .orderBy(F.col("default_rate").desc(), F.col("region").asc_nulls_last()))
+
+
+EARLY_REPAYMENT_BY_GRADE_SQL = f"""WITH {CURRENT_LOANS_SQL}
+SELECT class, count(*) AS loans,
+  count(*) FILTER (WHERE early_return > 0) AS early_repaid,
+  count(*) FILTER (WHERE early_return > 0) / count(*) AS early_share,
+  avg(early_return_amount) FILTER (WHERE early_return > 0 AND isfinite(early_return_amount)) AS mean_early_amount
+FROM current_loans GROUP BY class"""
+
+
+def early_repayment_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grade: current loans, loans with early repayments, their share and mean amount."""
+    cur = loans(spark, data_dir, ["class", "early_return", "early_return_amount"])
+    early = F.col("early_return") > 0
+    amount = F.when(early & is_finite(F.col("early_return_amount")), F.col("early_return_amount"))
+    return (cur.groupBy("class")
+            .agg(F.count(F.lit(1)).alias("loans"), F.count_if(early).alias("early_repaid"),
+                 (F.count_if(early) / F.count(F.lit(1))).alias("early_share"),
+                 F.avg(amount).alias("mean_early_amount")))

@@ -21,6 +21,8 @@ CASES = [
     (K.credit_age_distribution, K.CREDIT_AGE_DISTRIBUTION_SQL, True),
     (K.default_rate_by_score_band, K.DEFAULT_RATE_BY_SCORE_BAND_SQL, True),
     (K.repeat_borrower_gaps, K.REPEAT_BORROWER_GAPS_SQL, False),
+    (K.default_rate_by_region, K.DEFAULT_RATE_BY_REGION_SQL, True),
+    (K.early_repayment_by_grade, K.EARLY_REPAYMENT_BY_GRADE_SQL, False),
 ]
 
 
