@@ -62,6 +62,12 @@ def month_index(c: ColumnOrName, base_year: int = 2000) -> Column:
             .cast("int"))
 
 
+def month_index_from_date(c: ColumnOrName, base_year: int = 2000) -> Column:
+    """Month number of a DATE or TIMESTAMP issue date; NULL gives 0 like a missing text date."""
+    x = _col(c)
+    return F.coalesce((F.year(x) - F.lit(base_year)) * F.lit(12) + F.month(x), F.lit(0)).cast("int")
+
+
 def credit_age_months(c: ColumnOrName, as_of_year: int = 2021) -> Column:
     """Months from a ``Mon-yyyy`` first-credit month to December of ``as_of_year``.
 

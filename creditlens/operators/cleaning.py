@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.functions import credit_age_months, month_index, tenure_years
+from creditlens.functions.decoders import month_index_from_date
 from creditlens.schema import LABEL, MODEL_INPUTS
 
 
+def exclude_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    """Rows whose ``col`` is none of ``values``; NULL rows are dropped too."""
+    return df.where(~F.col(col).isin(*values))
+
+
 def fill_missing(df: DataFrame, number: int = -1, text: str = "-1",
                  exclude: Sequence[str] = (LABEL,)) -> DataFrame:
     """NULL and NaN numbers become ``number``; NULL text becomes ``text``.
@@ -44,6 +50,8 @@ def decode_inputs(filled: DataFrame, keep: Sequence[str] = ("loan_id", LABEL)) -
     """
     decoders = {"work_year": tenure_years, "issue_date": month_index,
                 "earlies_credit_mon": credit_age_months}
+    if isinstance(filled.schema["issue_date"].dataType, (T.DateType, T.TimestampType)):
+        decoders["issue_date"] = month_index_from_date
     cols = [F.col(k) for k in keep]
     for name in MODEL_INPUTS:
         if name in decoders:

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.schema import CATEGORY_COLUMNS, MODEL_INPUTS
+from creditlens.schema import CATEGORY_COLUMNS, LABEL, MODEL_INPUTS, NON_FEATURE_COLUMNS
 
 
 def index_col(c: str) -> str:
@@ -97,3 +97,18 @@ def split_u(key: Column, seed: int = 42) -> Column:
 def is_train(key: Column, train_fraction: float = 0.8, seed: int = 42) -> Column:
     """Training rows: ``u / 2^32 < train_fraction``; depends on the key alone."""
     return (split_u(key, seed) / F.lit(4294967296.0)) < F.lit(train_fraction)
+
+
+def feature_columns(df: DataFrame, exclude: Sequence[str] = NON_FEATURE_COLUMNS,
+                    label: str = LABEL) -> list[str]:
+    """Model input columns of ``df``: everything except identifiers, raw categories,
+    one-hot vectors and the label, in table order."""
+    dropped = set(exclude) | {label}
+    return [c for c in df.columns if c not in dropped and not c.endswith("_onehot")]
+
+
+def split(df: DataFrame, key: str = "loan_id", train_fraction: float = 0.8,
+          seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """(train, test) by a hash of ``key``: unchanged by partitioning, order or other rows."""
+    flag = is_train(F.col(key), train_fraction, seed)
+    return df.where(flag), df.where(~flag)

@@ -25,7 +25,7 @@ from creditlens.operators.features import (
     is_train,
     one_hot_arrays,
 )
-from creditlens.operators.models import MODELS, scored
+from creditlens.operators.models import MODELS, compare_models, scored
 from creditlens.plans.common import CURRENT_LOANS_SQL, loans, materialize
 from creditlens.plans.features import DECODED_LOAN_FEATURES_SQL
 from creditlens.plans.lines import parsed_lines
@@ -134,11 +134,14 @@ def default_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     one grouped aggregate for the confusion counts and one distributed AUC.
     """
     split = labelled_split(spark, data_dir)
-    preds = None
-    for name in MODELS:
-        p = _fit_and_score(split, name).withColumn("model", F.lit(name))
-        preds = p if preds is None else preds.unionByName(p)
-    preds = cut_lineage(preds)
+    train_rows = split.where(F.col("is_train"))
+    test_rows = split.where(~F.col("is_train"))
+    indexer = fit_indexer(train_rows)
+    vec = assembler()
+    train = cut_lineage(vec.transform(index_categories(train_rows, indexer))
+                        .select("loan_id", LABEL, "features"))
+    test = vec.transform(index_categories(test_rows, indexer)).select("loan_id", LABEL, "features")
+    preds = cut_lineage(compare_models(train, test))
     conf = preds.groupBy("model").agg(F.count(F.lit(1)).alias("test_rows"), *M.confusion_aggs())
     card = conf.select("model", "test_rows", "tp", "fp", "fn", "tn", *M.precision_recall_f1(),
                        ((F.col("tp") + F.col("tn")) / F.col("test_rows")).alias("accuracy"))

@@ -18,6 +18,7 @@ from creditlens.operators.aggregates import (
     share_by,
     top_k_by_count,
 )
+from creditlens.operators.cleaning import exclude_values
 from creditlens.plans.common import CURRENT_LOANS_SQL, loans, materialize
 from creditlens.sources.reports import (
     bucket_line,
@@ -129,7 +130,7 @@ FROM current_loans WHERE {_LONG_TENURE_SQL_FILTER}"""
 def long_tenure_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current loans of borrowers with more than five years' tenure (or an unknown label)."""
     cur = loans(spark, data_dir, ["user_id", "censor_status", "work_year"])
-    return cur.where(~F.col("work_year").isin(*SHORT_TENURE_LABELS))
+    return exclude_values(cur, "work_year", SHORT_TENURE_LABELS)
 
 
 def long_tenure_borrowers(spark: SparkSession, data_dir: str,

@@ -130,3 +130,23 @@ def positional_number(field: Column) -> Column:
     """A decimal numeral as DOUBLE, ``'NaN'`` as NaN, else NULL."""
     return (F.when(field == "NaN", F.lit(float("nan")))
             .when(field.rlike(NUMERAL), field.try_cast("double")))
+
+
+def drop_header(df: DataFrame, fields: str = "__f", token: str = "loan_id") -> DataFrame:
+    """Drop rows whose first positional field is the header token (after a byte-order mark)."""
+    first = F.regexp_replace(F.get(F.col(fields), 0), f"^{BOM}", "")
+    return df.where(~F.coalesce(first == token, F.lit(False)))
+
+
+def read_fields(spark, path: str, positions: dict[str, int], sep: str = ",",
+                header_token: str | None = "loan_id") -> DataFrame:
+    """Read text lines and pick named fields by zero-based position.
+
+    Lines are split on every ``sep`` with no quote handling; a missing field
+    is NULL (``get`` instead of ``[]``, which would fail under ANSI mode).
+    Header lines are dropped when ``header_token`` is given.
+    """
+    lines = spark.read.text(path).select(F.split(F.col("value"), sep, -1).alias("__f"))
+    if header_token is not None:
+        lines = drop_header(lines, "__f", header_token)
+    return lines.select(*[F.get(F.col("__f"), i).alias(name) for name, i in positions.items()])
