@@ -102,10 +102,17 @@ def decoded_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_inputs(filled_loans(spark, data_dir))
 
 
-def _unpivot_stats(wide: DataFrame, fields: list[str], stat_names: list[str]) -> DataFrame:
-    entries = [F.struct(F.lit(f).alias("feature"),
-                        *[F.col(f"{s}__{f}").alias(s) for s in stat_names]) for f in fields]
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+def _long_inputs(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (loan, input): ``feature``, ``x`` (as DOUBLE) plus ``extra`` columns.
+
+    The explode is narrow and feeds a hash aggregate keyed by feature, so
+    each task emits at most 34 partial rows; a handful of aggregates per
+    feature keeps the plan inside whole-stage code generation, which a
+    single row of 34 x 5 aggregates would not.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"),
+                                         F.col(c).cast("double").alias("x")) for c in MODEL_INPUTS]))
+    return df.select(*extra, pairs.alias("p")).select("p.feature", "p.x", *extra)
 
 
 FEATURE_SUMMARY_STATS_SQL = "WITH d AS (" + DECODED_LOAN_FEATURES_SQL + ")\n" + " UNION ALL ".join(
@@ -114,17 +121,13 @@ FEATURE_SUMMARY_STATS_SQL = "WITH d AS (" + DECODED_LOAN_FEATURES_SQL + ")\n" +
 
 
 def feature_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, sample stddev, min and max of each decoded model input (one pass)."""
-    d = decoded_loan_features(spark, data_dir)
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for c in MODEL_INPUTS:
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"mean__{c}"), F.stddev_samp(x).alias(f"stddev__{c}"),
-                 F.min(x).alias(f"min__{c}"), F.max(x).alias(f"max__{c}")]
-    wide = d.agg(*aggs)
-    for c in MODEL_INPUTS:
-        wide = wide.withColumn(f"n__{c}", F.col("__n"))
-    return _unpivot_stats(wide, MODEL_INPUTS, ["n", "mean", "stddev", "min", "max"])
+    """Count, mean, sample stddev, min and max of each decoded model input."""
+    long = _long_inputs(decoded_loan_features(spark, data_dir))
+    stats = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("stddev"), F.min("x").alias("min"), F.max("x").alias("max"))
+    order = F.array_position(F.array(*[F.lit(c) for c in MODEL_INPUTS]), F.col("feature"))
+    return stats.orderBy(order).select("feature", "n", "mean", "stddev", "min", "max")
 
 
 DEFAULT_CORRELATIONS_SQL = ("WITH d AS (SELECT * FROM (" + DECODED_LOAN_FEATURES_SQL
@@ -138,19 +141,15 @@ def default_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     NULL where either side has zero variance.  Computed from centred
     moments (population covariance over the product of population standard
-    deviations) in one aggregation pass.
+    deviations), one small aggregate per feature.
     """
     d = decoded_loan_features(spark, data_dir).where(F.col(LABEL).isin(0, 1))
-    y = F.col(LABEL).cast("double")
-    aggs = [F.count(F.lit(1)).alias("__n"), F.var_pop(y).alias("__vy")]
-    for c in MODEL_INPUTS:
-        x = F.col(c).cast("double")
-        aggs += [F.covar_pop(x, y).alias(f"cov__{c}"), F.var_pop(x).alias(f"vx__{c}")]
-    wide = d.agg(*aggs)
-    for c in MODEL_INPUTS:
-        ok = (F.col(f"vx__{c}") > 0) & (F.col("__vy") > 0)
-        r = F.col(f"cov__{c}") / F.sqrt(F.col(f"vx__{c}") * F.col("__vy"))
-        wide = wide.withColumn(f"correlation__{c}",
-                               F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))))
-        wide = wide.withColumn(f"n__{c}", F.col("__n"))
-    return _unpivot_stats(wide, MODEL_INPUTS, ["n", "correlation"])
+    long = _long_inputs(d.withColumn("__y", F.col(LABEL).cast("double")), extra=("__y",))
+    m = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("x", "__y").alias("__cov"),
+        F.var_pop("x").alias("__vx"), F.var_pop("__y").alias("__vy"))
+    ok = (F.col("__vx") > 0) & (F.col("__vy") > 0)
+    r = F.col("__cov") / F.sqrt(F.col("__vx") * F.col("__vy"))
+    order = F.array_position(F.array(*[F.lit(c) for c in MODEL_INPUTS]), F.col("feature"))
+    return m.orderBy(order).select(
+        "feature", "n", F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))
