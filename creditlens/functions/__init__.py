@@ -4,7 +4,9 @@ from creditlens.functions.decoders import (
     credit_age_months,
     is_calendar_date,
     issue_month,
+    map_values,
     month_index,
+    month_index_from_date,
     tenure_years,
 )
 from creditlens.functions.numeric import bucket, is_finite, total_interest
@@ -15,7 +17,9 @@ __all__ = [
     "is_calendar_date",
     "is_finite",
     "issue_month",
+    "map_values",
     "month_index",
+    "month_index_from_date",
     "tenure_years",
     "total_interest",
 ]

@@ -32,14 +32,19 @@ MONTH_ABBREVIATIONS: list[str] = [
 ]
 
 
-def tenure_years(c: ColumnOrName) -> Column:
-    """Whole years of work tenure from its exact label, NULL for any other text."""
+def map_values(c: ColumnOrName, mapping: dict) -> Column:
+    """Replace exact matches of ``mapping``'s keys by its values; anything else is NULL."""
     x = _col(c)
     expr = None
-    for label, years in TENURE_LABELS.items():
-        expr = (F.when(x == label, F.lit(years)) if expr is None
-                else expr.when(x == label, F.lit(years)))
-    return expr.cast("int")
+    for key, value in mapping.items():
+        expr = (F.when(x == key, F.lit(value)) if expr is None
+                else expr.when(x == key, F.lit(value)))
+    return expr
+
+
+def tenure_years(c: ColumnOrName) -> Column:
+    """Whole years of work tenure from its exact label, NULL for any other text."""
+    return map_values(c, TENURE_LABELS).cast("int")
 
 
 def _digits(c: Column, n: int) -> Column:
