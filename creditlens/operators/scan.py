@@ -100,7 +100,6 @@ def _local_scan(groups: list[str], sums: list[str], lags: list[str]):
                     shifted.iloc[0] = carry_last[c]
                 out[f"__lprev_{c}"] = shifted
             # carry the last run into the next batch
-            last_run = run_id == run_id[-1]
             carry_key = tuple(pdf[g].iloc[-1] for g in groups)
             carry_pos = int(pos[-1])
             for s in sums:
@@ -108,7 +107,6 @@ def _local_scan(groups: list[str], sums: list[str], lags: list[str]):
                     0.0 if pd.isna(pdf[s].iloc[-1]) else pdf[s].iloc[-1])
             for c in lags:
                 carry_last[c] = pdf[c].iloc[-1]
-            del last_run
             yield out
 
     return run
@@ -132,14 +130,15 @@ def ordered_scan(df: DataFrame, groups: Sequence[str], order: Sequence[OrderKey]
 
     # Summary per (partition, group): counts, sums and the last row's values.
     order_value = F.struct(*[k.ascending_value().alias(f"o{i}") for i, k in enumerate(order)])
-    tail_agg = ([F.max_by(F.struct(*[F.col(c).alias(c) for c in lags]), order_value)
-                 .alias("__tail")] if lags else [F.lit(None).alias("__tail")])
+    aggs = [F.count(F.lit(1)).alias("__n"),
+            *[F.sum(F.coalesce(F.col(s).cast("double"), F.lit(0.0))).alias(f"__s_{s}") for s in sums]]
+    if lags:
+        # The last row of each (partition, group): the previous row of the
+        # group's first row in the next partition that holds it.
+        aggs.append(F.max_by(F.struct(*[F.col(c).alias(c) for c in lags]), order_value)
+                    .alias("__tail"))
     summary = (ranged.withColumn("__pid", F.spark_partition_id())
-               .groupBy("__pid", *groups)
-               .agg(F.count(F.lit(1)).alias("__n"),
-                    *[F.sum(F.coalesce(F.col(s).cast("double"), F.lit(0.0))).alias(f"__s_{s}")
-                      for s in sums],
-                    *tail_agg[:1 if lags else 0]))
+               .groupBy("__pid", *groups).agg(*aggs))
     if not lags:
         summary = summary.withColumn("__tail", F.lit(None))
     by_group = Window.partitionBy(*groups).orderBy("__pid")
