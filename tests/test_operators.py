@@ -67,3 +67,14 @@ def test_feature_columns_and_split(spark, sf001):
 def test_month_index_from_date(spark):
     df = spark.createDataFrame([(date(2016, 7, 1),), (date(1999, 12, 1),), (None,)], "d DATE")
     assert [r[0] for r in df.select(month_index_from_date("d")).collect()] == [199, 0, 0]
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from creditlens.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"industry_counts_from_lines", "default_prediction", "streaming_change_apply"} <= set(jobs)
+    assert main(["industry_counts_from_lines", "--data", sf0001, "--out", str(tmp_path)]) == 0
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert result.columns == ["industry", "count"] and result.count() > 0
+    assert (tmp_path / "job" / "report").exists()
