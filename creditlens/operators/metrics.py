@@ -94,15 +94,15 @@ def binned_roc_auc(df: DataFrame, keys: Sequence[str] = ("model",), label: str =
     """ROC AUC from at most about ``num_bins`` thresholds per key.
 
     Distinct scores are taken in descending order and consecutive runs of
-    ``max(1, distinct // num_bins)`` of them form one threshold, the way a
-    down-sampled ROC curve is built.  With fewer distinct scores than bins
-    the result is exact.
+    ``ceil(distinct / num_bins)`` of them form one threshold, so there are
+    never more than ``num_bins`` thresholds.  With no more distinct scores
+    than bins the result is exact.
     """
     keys = list(keys)
     counts = score_counts(df, keys, label, score)
     distinct = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__d"))
     scanned = ordered_scan(counts, keys, [OrderKey(score, descending=True)])
-    grouping = F.greatest(F.lit(1), F.floor(F.col("__d") / F.lit(num_bins)))
+    grouping = F.greatest(F.lit(1), F.ceil(F.col("__d") / F.lit(num_bins)))
     binned = (scanned.join(distinct, keys)
               .withColumn("__bin", F.floor((F.col("seq") - 1) / grouping))
               .groupBy(*keys, "__bin")
@@ -178,3 +178,12 @@ def calibration(df: DataFrame, keys: Sequence[str] = ("model",), label: str = "i
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.avg(score).alias("mean_probability"),
                  F.avg((F.col(label) == 1).cast("double")).alias("observed_rate")))
+
+
+def binned_threshold_count(df: DataFrame, keys: Sequence[str] = ("model",),
+                           score: str = "raw_score", num_bins: int = 1000) -> DataFrame:
+    """Number of thresholds ``binned_roc_auc`` uses per key (at most ``num_bins``)."""
+    distinct = df.where(F.col(score).isNotNull()).groupBy(*keys, score).count() \
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("__d"))
+    grouping = F.greatest(F.lit(1), F.ceil(F.col("__d") / F.lit(num_bins)))
+    return distinct.select(*keys, F.ceil(F.col("__d") / grouping).cast("bigint").alias("thresholds"))

@@ -44,3 +44,13 @@ def test_binned_auc_downsamples(spark):
     exact = roc_auc(df, score="raw_score").first()["auc"]
     binned = binned_roc_auc(df, score="raw_score", num_bins=10).first()["auc"]
     assert abs(binned - exact) < 0.01
+
+
+def test_binned_auc_never_exceeds_bins(spark):
+    from creditlens.operators.metrics import binned_roc_auc, binned_threshold_count, roc_auc
+    # made-up scores: 1999 distinct values, just under twice the bin count
+    rows = [("m", (i * 7) % 2, float(i)) for i in range(1999)]
+    df = spark.createDataFrame(rows, "model STRING, is_default INT, raw_score DOUBLE")
+    assert binned_threshold_count(df, num_bins=1000).first()["thresholds"] <= 1000
+    exact = roc_auc(df, score="raw_score").first()["auc"]
+    assert abs(binned_roc_auc(df, num_bins=1000).first()["auc"] - exact) < 0.01
