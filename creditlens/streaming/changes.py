@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.operators.changes import APPLIED_OPS
+from creditlens.operators.changes import APPLIED_OPS, apply_changes, last_changes
 from creditlens.plans.common import loans
 from creditlens.schema import CHANGE_VALUE_COLUMNS, KEY
 from creditlens.streaming.common import (
@@ -77,35 +77,32 @@ def hourly_changes_with_watermark(spark: SparkSession, data_dir: str, out_dir: s
 def streaming_change_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            checkpoint_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the loan table current from the change stream, whatever the arrival order.
-
-    The state store holds, per loan, the change with the greatest
-    (changed_at, change_id) seen so far; a repeated or late change leaves it
-    unchanged or moves it back into order.  Each micro-batch upserts the
-    loans whose last change moved into a new version of the loan table
-    (deletes remove the row), starting from current loans.
+    """Apply the change stream to the loan table, whatever the arrival order.
+
+    Merge-on-read: each micro-batch keeps, per loan, only its last change in
+    that batch and appends those rows as the batch's folder of a change log,
+    written once per batch id — so a batch costs what it holds, not what the
+    table holds, and a replayed batch is never applied twice.  The loan
+    table is then resolved from current loans and the whole log with the
+    batch merge: per loan the change with the greatest (changed_at,
+    change_id) wins, repeated change ids count once, deletes remove the
+    loan.  The resolved table is written as a version of ``<out>/loans``
+    numbered by the last batch it includes.
     """
     out, ck = stream_dirs(spark, "streaming_change_apply", out_dir, checkpoint_dir)
-    table = VersionedTable(spark, f"{out}/loans")
-    base = loans(spark, data_dir, CHANGE_VALUE_COLUMNS).withColumn(
-        "last_change_id", F.lit(None).cast("bigint"))
-    if table.latest_path() is None:
-        table.write(base, -1)
+    log = VersionedTable(spark, f"{out}/change_log")
     stream = table_stream(spark, data_dir, "loan_changes", max_files_per_trigger)
-    order = F.struct("changed_at", "change_id")
-    picked = F.struct("op", "change_id", *CHANGE_VALUE_COLUMNS)
-    last = (stream.where(F.col("op").isin(*APPLIED_OPS))
-            .groupBy(KEY).agg(F.max_by(picked, order).alias("c")))
+    columns = [KEY, "change_id", "op", "changed_at", *CHANGE_VALUE_COLUMNS]
+    relevant = stream.where(F.col("op").isin(*APPLIED_OPS)).select(*columns)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(before=batch_id)
-        updates = batch.select(KEY, "c.op", *[F.col(f"c.{v}").alias(v) for v in CHANGE_VALUE_COLUMNS],
-                               F.col("c.change_id").alias("last_change_id"))
-        table.write(upsert(prev, updates, [KEY], keep=lambda u: u.where(F.col("op") != "delete")),
-                    batch_id)
-
-    run_available(last.writeStream.outputMode("update").foreachBatch(commit), ck)
-    return table.read()
+        log.write(last_changes(batch), batch_id)
+
+    run_available(relevant.writeStream.foreachBatch(commit), ck)
+    changes_seen = log.read_all(schema=relevant.schema)
+    base = loans(spark, data_dir, CHANGE_VALUE_COLUMNS)
+    table = VersionedTable(spark, f"{out}/loans")
+    return table.write(apply_changes(base, changes_seen, CHANGE_VALUE_COLUMNS), log.latest_version())
 
 
 HOURLY_CHANGES_WITH_WATERMARK_SQL = """WITH d AS (SELECT DISTINCT ON (change_id) * FROM loan_changes),

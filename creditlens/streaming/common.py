@@ -85,6 +85,11 @@ class VersionedTable:
                 found.append((int(name[2:].rsplit("-", 1)[0]), status.getPath().toString()))
         return sorted(found)
 
+    def latest_version(self) -> int:
+        """Newest committed version number, -1 when there is none."""
+        versions = self._versions()
+        return versions[-1][0] if versions else -1
+
     def latest_path(self, before: int | None = None) -> str | None:
         versions = [v for v in self._versions() if before is None or v[0] < before]
         return versions[-1][1] if versions else None

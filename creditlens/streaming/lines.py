@@ -26,33 +26,32 @@ def incremental_loan_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed lines into a typed loan table keyed by loan_id.
 
-    Each micro-batch parses its lines like the batch loader, appends bad
-    lines to the quarantine (one folder per batch), and merges its good
-    lines into a new version of the loan table, keeping per loan the line
-    with the greatest (file_name, line_no).  Versions are written once per
+    Each micro-batch parses its lines once into a written table (as the
+    batch loader does), appends its bad lines to the quarantine and its
+    newest good line per loan to the loan log — each folder written once per
     batch id, so a restart replays at most the unfinished batch and never
-    applies a line twice.
+    applies a line twice.  The loan table keeps, per loan, the good line
+    with the greatest (file_name, line_no); it is resolved from the log
+    (merge-on-read, so a batch never rewrites the table) and written as a
+    version of ``<out>/loans`` numbered by the last batch it includes.
     """
     out, ck = stream_dirs(spark, "incremental_loan_ingest", out_dir, checkpoint_dir)
-    table = VersionedTable(spark, f"{out}/loans")
     classified = VersionedTable(spark, f"{out}/classified")
     quarantine = VersionedTable(spark, f"{out}/quarantine")
+    log = VersionedTable(spark, f"{out}/loan_log")
     stream = table_stream(spark, data_dir, "loan_csv_lines", max_files_per_trigger)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        # Parse once into a written table; quarantine and loans are cut from it.
         parsed = classified.write(parse_loan_lines(batch), batch_id)
         quarantine.write(bad_lines(parsed), batch_id)
-        fresh = good_lines(parsed)
-        prev = table.read(before=batch_id, schema=fresh.schema)
-        table.write(_newest_line(prev.unionByName(fresh)), batch_id)
+        log.write(_newest_line(good_lines(parsed)), batch_id)
 
     run_available(stream.writeStream.foreachBatch(commit), ck)
-    final = table.read()
-    if final is None:
-        return spark.createDataFrame([], good_lines(parse_loan_lines(
-            spark.read.parquet(f"{data_dir}/loan_csv_lines.parquet"))).schema).select(*LOAN_COLUMNS)
-    return final.select(*LOAN_COLUMNS)
+    empty = good_lines(parse_loan_lines(spark.createDataFrame(
+        [], "file_name STRING, line_no INT, value STRING")))
+    lines_seen = log.read_all(schema=empty.schema)
+    table = VersionedTable(spark, f"{out}/loans")
+    return table.write(_newest_line(lines_seen).select(*LOAN_COLUMNS), log.latest_version())
 
 
 def streaming_default_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,

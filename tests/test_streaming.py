@@ -78,3 +78,22 @@ def test_resume_after_stop(spark, sf001, tmp_path, job, sql, table, order):
         os.link(full / f"{table}.parquet" / f, partial / f"{table}.parquet" / f)
     resumed = job(spark, str(partial), out_dir=out, checkpoint_dir=ck, max_files_per_trigger=1)
     check_against_sql(resumed, sf001, sql)
+
+
+def test_change_apply_resumes_with_out_of_order_files(spark, sf001, tmp_path):
+    # Changes split by loan id land in no particular time order.
+    full = tmp_path / "full"
+    files = _split_table(spark, sf001, str(full), "loan_changes", 4, "loan_id")
+    landing = tmp_path / "landing"
+    (landing / "loan_changes.parquet").mkdir(parents=True)
+    os.link(f"{sf001}/loan_records.parquet", landing / "loan_records.parquet")
+    for f in files[:2]:
+        os.link(full / "loan_changes.parquet" / f, landing / "loan_changes.parquet" / f)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    SC.streaming_change_apply(spark, str(landing), out_dir=out, checkpoint_dir=ck,
+                              max_files_per_trigger=1)
+    for f in files[2:]:
+        os.link(full / "loan_changes.parquet" / f, landing / "loan_changes.parquet" / f)
+    resumed = SC.streaming_change_apply(spark, str(landing), out_dir=out, checkpoint_dir=ck,
+                                        max_files_per_trigger=1)
+    check_against_sql(resumed, sf001, Ch.MERGE_LOAN_CHANGES_SQL)
