@@ -100,10 +100,10 @@ def binned_roc_auc(df: DataFrame, keys: Sequence[str] = ("model",), label: str =
     """
     keys = list(keys)
     counts = score_counts(df, keys, label, score)
-    distinct = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__d"))
-    scanned = ordered_scan(counts, keys, [OrderKey(score, descending=True)])
-    grouping = F.greatest(F.lit(1), F.ceil(F.col("__d") / F.lit(num_bins)))
-    binned = (scanned.join(distinct, keys)
+    scanned = ordered_scan(counts, keys, [OrderKey(score, descending=True)], totals=True)
+    # group_rows of the scan over (score, counts) rows is the number of distinct scores.
+    grouping = F.greatest(F.lit(1), F.ceil(F.col("group_rows") / F.lit(num_bins)))
+    binned = (scanned
               .withColumn("__bin", F.floor((F.col("seq") - 1) / grouping))
               .groupBy(*keys, "__bin")
               .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
@@ -151,13 +151,13 @@ def lift_by_decile(df: DataFrame, keys: Sequence[str] = ("model",), label: str =
                    num_partitions: int | None = None) -> DataFrame:
     """Deciles of rows ranked by ``score`` descending (ties by ``tiebreak``): rates and lift."""
     keys = list(keys)
-    ranked = ordered_scan(df.select(*keys, label, score, tiebreak), keys,
-                          [OrderKey(score, descending=True), OrderKey(tiebreak)],
-                          num_partitions=num_partitions)
-    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
-                                   F.avg((F.col(label) == 1).cast("double")).alias("__rate"))
-    deciles = (ranked.join(totals, keys)
-               .withColumn("decile", (F.floor(F.lit(10) * (F.col("seq") - 1) / F.col("__n"))
+    staged = df.select(*keys, label, score, tiebreak,
+                       (F.col(label) == 1).cast("double").alias("__y"))
+    ranked = ordered_scan(staged, keys, [OrderKey(score, descending=True), OrderKey(tiebreak)],
+                          sums=["__y"], num_partitions=num_partitions, totals=True)
+    deciles = (ranked
+               .withColumn("__rate", F.col("group_sum___y") / F.col("group_rows"))
+               .withColumn("decile", (F.floor(F.lit(10) * (F.col("seq") - 1) / F.col("group_rows"))
                                       + 1).cast("int"))
                .groupBy(*keys, "decile", "__rate")
                .agg(F.count(F.lit(1)).alias("rows"),

@@ -114,14 +114,17 @@ def _local_scan(groups: list[str], sums: list[str], lags: list[str]):
 
 def ordered_scan(df: DataFrame, groups: Sequence[str], order: Sequence[OrderKey],
                  sums: Sequence[str] = (), lags: Sequence[str] = (),
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, totals: bool = False) -> DataFrame:
     """Add, per row, its place in the ``order`` of its ``groups``.
 
     Adds ``seq`` (1-based row number), ``cum_<s>`` for each of ``sums`` (sum
     of ``s`` over the group's earlier rows, exclusive, as DOUBLE) and
     ``prev_<c>`` for each of ``lags`` (``c`` of the previous row in the group,
-    NULL for the first).  ``order`` should make rows unique within a group;
-    rows tying on every key are numbered in an arbitrary but fixed order.
+    NULL for the first).  With ``totals``, also ``group_rows`` and
+    ``group_sum_<s>``, taken from the partition summary rather than from a
+    second pass over the input.  ``order`` should make rows unique within a
+    group; rows tying on every key are numbered in an arbitrary but fixed
+    order.
     """
     groups, sums, lags = list(groups), list(sums), list(lags)
     n = num_partitions or _default_partitions(df)
@@ -168,4 +171,11 @@ def ordered_scan(df: DataFrame, groups: Sequence[str], order: Sequence[OrderKey]
                  .alias(f"cum_{s}") for s in sums]
     out_cols += [F.when(first_here, offsets["__off_tail"][c]).otherwise(local[f"__lprev_{c}"])
                  .alias(f"prev_{c}") for c in lags]
-    return joined.select(*out_cols)
+    result = joined.select(*out_cols)
+    if not totals:
+        return result
+    group_totals = summary.groupBy(*groups).agg(
+        F.sum("__n").alias("group_rows"), *[F.sum(f"__s_{s}").alias(f"group_sum_{s}") for s in sums])
+    cond = [result[g].eqNullSafe(group_totals[g]) for g in groups]
+    return result.join(group_totals, cond, "left").select(
+        result["*"], "group_rows", *[f"group_sum_{s}" for s in sums])

@@ -78,3 +78,14 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path):
     result = spark.read.parquet(str(tmp_path / "result"))
     assert result.columns == ["industry", "count"] and result.count() > 0
     assert (tmp_path / "job" / "report").exists()
+
+
+def test_ordered_scan_totals(spark):
+    # made-up rows: one hot group and a few small ones
+    rows = [("hot" if i % 4 else f"g{i % 7}", i, float(i % 3)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g STRING, o BIGINT, v DOUBLE")
+    got = ordered_scan(df, ["g"], [OrderKey("o")], sums=["v"], num_partitions=6, totals=True)
+    want = {r["g"]: (r["n"], r["s"]) for r in
+            df.groupBy("g").agg(F.count("*").alias("n"), F.sum("v").alias("s")).collect()}
+    for r in got.select("g", "group_rows", "group_sum_v").distinct().collect():
+        assert (r["group_rows"], r["group_sum_v"]) == want[r["g"]]
