@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import metrics as M
 from creditlens.operators.dedup import latest_per_key
 from creditlens.plans.common import CURRENT_LOANS_SQL, SCORED_ROWS_SQL, loans
-from creditlens.sources.tables import read_scores
+from creditlens.sources.tables import cut_lineage, read_scores
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +113,13 @@ FROM r JOIN a ON r.model = a.model"""
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per model: rows, confusion counts, precision, recall, F1, accuracy, AUC."""
-    rows = scored_rows(spark, data_dir)
+    """One row per model: rows, confusion counts, precision, recall, F1, accuracy, AUC.
+
+    The deduplicated score rows (four narrow columns) are checkpointed once;
+    the confusion counts and the AUC both read them.
+    """
+    rows = cut_lineage(scored_rows(spark, data_dir)
+                       .select("model", "loan_id", "is_default", "prediction", "probability"))
     conf = (rows.groupBy("model")
             .agg(F.count(F.lit(1)).alias("rows"), *M.confusion_aggs()))
     card = conf.select("model", "rows", "tp", "fp", "fn", "tn", *M.precision_recall_f1(),
