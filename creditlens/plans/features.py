@@ -85,7 +85,8 @@ def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decoded_sql_expr(name: str) -> str:
     if name == "work_year":
-        return f"coalesce({_TENURE_SQL.replace('work_year', 'coalesce(work_year, ' + chr(39) + '-1' + chr(39) + ')')}, -1) AS work_year"
+        # A missing label and '-1' both decode to NULL, then -1.
+        return f"coalesce({_TENURE_SQL}, -1) AS work_year"
     if name == "issue_date":
         return f"CAST(coalesce({_MONTH_INDEX_SQL}, -1) AS INTEGER) AS issue_date"
     if name == "earlies_credit_mon":
