@@ -203,3 +203,40 @@ def metrics_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   *M.confusion_aggs())
     prf = M.precision_recall_f1()
     return conf.select("model", "industry", "rows", "tp", "fp", "fn", "tn", prf[0], prf[1])
+
+
+SCORE_DRIFT_BY_MONTH_SQL = f"""WITH {SCORED_ROWS_SQL},
+m AS (SELECT *, strftime(CAST(scored_at AT TIME ZONE 'UTC' AS DATE), '%Y-%m') AS score_month FROM scored),
+g AS (SELECT model, score_month, probability AS s,
+        count(*) FILTER (WHERE is_default = 1) AS pos, count(*) FILTER (WHERE is_default = 0) AS neg
+      FROM m GROUP BY ALL),
+b AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model, score_month ORDER BY s
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g),
+a AS (SELECT model, score_month,
+        CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+             THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+      FROM b GROUP BY ALL),
+r AS (SELECT model, score_month, count(*) AS rows, avg(probability) AS mean_probability,
+        avg(CASE WHEN is_default = 1 THEN 1.0 ELSE 0.0 END) AS default_rate FROM m GROUP BY ALL)
+SELECT r.model, r.score_month, rows, mean_probability, default_rate, auc
+FROM r JOIN a ON r.model = a.model AND r.score_month = a.score_month"""
+
+
+def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and UTC month of scoring: rows, mean probability, default rate and AUC.
+
+    Watching these month by month shows a model drifting: predicted and
+    observed rates parting, or ranking power (AUC) falling.  The month is
+    taken from the epoch day, so it does not depend on the session time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("scored_at")) / 86400).cast("int"))
+    rows = cut_lineage(scored_rows(spark, data_dir)
+                       .select("model", F.date_format(day, "yyyy-MM").alias("score_month"),
+                               "is_default", "probability"))
+    keys = ["model", "score_month"]
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("is_default") == 1).cast("double")).alias("default_rate"))
+    auc = M.roc_auc(rows, keys=keys).select(*keys, "auc")
+    return stats.join(auc, keys, "left").select(*keys, "rows", "mean_probability",
+                                                "default_rate", "auc")

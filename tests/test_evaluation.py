@@ -14,6 +14,7 @@ CASES = [
     (E.lift_by_decile, E.LIFT_BY_DECILE_SQL),
     (E.calibration_bins, E.CALIBRATION_BINS_SQL),
     (E.metrics_by_industry, E.METRICS_BY_INDUSTRY_SQL),
+    (E.score_drift_by_month, E.SCORE_DRIFT_BY_MONTH_SQL),
 ]
 
 
