@@ -197,3 +197,44 @@ def early_repayment_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("loans"), F.count_if(early).alias("early_repaid"),
                  (F.count_if(early) / F.count(F.lit(1))).alias("early_share"),
                  F.avg(amount).alias("mean_early_amount")))
+
+
+BORROWER_DEFAULT_HISTORY_SQL = f"""WITH {CURRENT_LOANS_SQL},
+m AS (SELECT loan_id, user_id, CAST({_MONTH_INDEX_SQL} AS INTEGER) AS month_index,
+        CASE WHEN is_default = 1 THEN 1 ELSE 0 END AS d FROM current_loans),
+s AS (SELECT *, row_number() OVER w AS seq,
+        coalesce(sum(d) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+        min(month_index) OVER (PARTITION BY user_id) AS first_month,
+        count(*) OVER (PARTITION BY user_id) AS loans,
+        sum(d) OVER (PARTITION BY user_id) AS defaults
+      FROM m WHERE month_index IS NOT NULL
+      WINDOW w AS (PARTITION BY user_id ORDER BY month_index, loan_id))
+SELECT user_id, loans, CAST(defaults AS BIGINT) AS defaults, loan_id AS first_default_loan_id,
+  seq - 1 AS loans_before_first_default,
+  CAST(month_index - first_month AS INTEGER) AS months_to_first_default
+FROM s WHERE d = 1 AND before = 0"""
+
+
+def borrower_default_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borrower with a defaulted loan: loans, defaults, the first defaulting
+    loan, how many loans came before it and months from the first loan to it.
+
+    Loans are ordered by issue month (``month_index``) then loan id; loans
+    whose issue date cannot be read are left out.  The ordering runs through
+    ``ordered_scan``, so the pooled account is spread over many tasks.
+    """
+    cur = loans(spark, data_dir, ["user_id", "issue_date", "is_default"])
+    m = (cur.select("loan_id", "user_id", month_index("issue_date").alias("month_index"),
+                    (F.col("is_default") == 1).cast("double").alias("__d"))
+         .where(F.col("month_index").isNotNull()))
+    s = ordered_scan(m, ["user_id"], [OrderKey("month_index"), OrderKey("loan_id")],
+                     sums=["__d"], totals=True)
+    first = s.where((F.col("__d") == 1.0) & (F.col("cum___d") == 0.0))
+    first_month = m.groupBy("user_id").agg(F.min("month_index").alias("__first_month"))
+    return (first.join(first_month, "user_id")
+            .select("user_id", F.col("group_rows").alias("loans"),
+                    F.col("group_sum___d").cast("bigint").alias("defaults"),
+                    F.col("loan_id").alias("first_default_loan_id"),
+                    (F.col("seq") - 1).alias("loans_before_first_default"),
+                    (F.col("month_index") - F.col("__first_month")).cast("int")
+                    .alias("months_to_first_default")))

@@ -23,6 +23,7 @@ CASES = [
     (K.repeat_borrower_gaps, K.REPEAT_BORROWER_GAPS_SQL, False),
     (K.default_rate_by_region, K.DEFAULT_RATE_BY_REGION_SQL, True),
     (K.early_repayment_by_grade, K.EARLY_REPAYMENT_BY_GRADE_SQL, False),
+    (K.borrower_default_history, K.BORROWER_DEFAULT_HISTORY_SQL, False),
 ]
 
 
