@@ -238,3 +238,17 @@ def borrower_default_history(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("seq") - 1).alias("loans_before_first_default"),
                     (F.col("month_index") - F.col("__first_month")).cast("int")
                     .alias("months_to_first_default")))
+
+
+DEFAULT_RATE_BY_VINTAGE_AND_GRADE_SQL = f"""{_LABELLED}
+SELECT CASE WHEN regexp_full_match(issue_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             AND try_strptime(issue_date, '%Y-%m-%d') IS NOT NULL
+            THEN substr(issue_date, 1, 7) END AS issue_month, class, {_RATE_SQL}
+FROM lab GROUP BY 1, 2 ORDER BY issue_month ASC NULLS LAST, class ASC NULLS LAST"""
+
+
+def default_rate_by_vintage_and_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate of labelled current loans per issue month and grade (the vintage table)."""
+    cur = loans(spark, data_dir, ["issue_date", "class", "is_default"])
+    return (default_rate_by(cur, [issue_month("issue_date").alias("issue_month"), "class"])
+            .orderBy(F.col("issue_month").asc_nulls_last(), F.col("class").asc_nulls_last()))

@@ -24,6 +24,7 @@ CASES = [
     (K.default_rate_by_region, K.DEFAULT_RATE_BY_REGION_SQL, True),
     (K.early_repayment_by_grade, K.EARLY_REPAYMENT_BY_GRADE_SQL, False),
     (K.borrower_default_history, K.BORROWER_DEFAULT_HISTORY_SQL, False),
+    (K.default_rate_by_vintage_and_grade, K.DEFAULT_RATE_BY_VINTAGE_AND_GRADE_SQL, True),
 ]
 
 
