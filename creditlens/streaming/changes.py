@@ -12,6 +12,7 @@ from creditlens.plans.common import loans
 from creditlens.schema import CHANGE_VALUE_COLUMNS, KEY
 from creditlens.streaming.common import (
     VersionedTable,
+    fold_log,
     run_available,
     stream_dirs,
     table_stream,
@@ -86,8 +87,9 @@ def streaming_change_apply(spark: SparkSession, data_dir: str, out_dir: str | No
     table is then resolved from current loans and the whole log with the
     batch merge: per loan the change with the greatest (changed_at,
     change_id) wins, repeated change ids count once, deletes remove the
-    loan.  The resolved table is written as a version of ``<out>/loans``
-    numbered by the last batch it includes.
+    loan.  The latest change per loan is kept as a snapshot that each run
+    extends with only the newer log folders.  The resolved table is written
+    as a version of ``<out>/loans`` numbered by the last batch it includes.
     """
     out, ck = stream_dirs(spark, "streaming_change_apply", out_dir, checkpoint_dir)
     log = VersionedTable(spark, f"{out}/change_log")
@@ -99,10 +101,11 @@ def streaming_change_apply(spark: SparkSession, data_dir: str, out_dir: str | No
         log.write(last_changes(batch), batch_id)
 
     run_available(relevant.writeStream.foreachBatch(commit), ck)
-    changes_seen = log.read_all(schema=relevant.schema)
+    latest = fold_log(log, VersionedTable(spark, f"{out}/change_snapshot"), last_changes,
+                      relevant.schema)
     base = loans(spark, data_dir, CHANGE_VALUE_COLUMNS)
     table = VersionedTable(spark, f"{out}/loans")
-    return table.write(apply_changes(base, changes_seen, CHANGE_VALUE_COLUMNS), log.latest_version())
+    return table.write(apply_changes(base, latest, CHANGE_VALUE_COLUMNS), log.latest_version())
 
 
 HOURLY_CHANGES_WITH_WATERMARK_SQL = """WITH d AS (SELECT DISTINCT ON (change_id) * FROM loan_changes),

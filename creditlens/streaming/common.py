@@ -108,11 +108,12 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def read_all(self, schema: T.StructType | None = None) -> DataFrame | None:
-        """Union of all committed versions, one folder per version (an append-only log)."""
+    def read_all(self, schema: T.StructType | None = None, after: int | None = None) -> DataFrame | None:
+        """Union of committed versions (newer than ``after``), one folder per version."""
         chosen: dict[int, str] = {}
         for version, path in self._versions():
-            chosen.setdefault(version, path)
+            if after is None or version > after:
+                chosen.setdefault(version, path)
         if not chosen:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*chosen.values())
@@ -130,3 +131,20 @@ def upsert(prev: DataFrame, updates: DataFrame, keys: Sequence[str],
 def micros(col: str) -> F.Column:
     """Timestamp as microseconds since the epoch (time-zone independent)."""
     return F.unix_micros(F.col(col))
+
+
+def fold_log(log: VersionedTable, snapshots: VersionedTable, reduce, schema: T.StructType) -> DataFrame:
+    """Fold a log into its latest snapshot: ``reduce(snapshot ∪ newer log versions)``.
+
+    ``reduce`` must be associative and idempotent (a latest-per-key pick is),
+    so folding only the versions newer than the snapshot equals reducing the
+    whole log.  The new snapshot is written as the newest log version it
+    covers; nothing is removed, and older versions simply stop being read.
+    """
+    done = snapshots.latest_version()
+    last = log.latest_version()
+    current = snapshots.read(schema=schema)
+    if last <= done:
+        return current
+    folded = reduce(current.unionByName(log.read_all(schema=schema, after=done)))
+    return snapshots.write(folded, last)

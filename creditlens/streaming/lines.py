@@ -14,7 +14,13 @@ from creditlens.plans.modeling import model_rows, prepared_loans
 from creditlens.schema import LABEL, LOAN_COLUMNS
 from creditlens.sources.csv_lines import bad_lines, good_lines, parse_loan_lines
 from creditlens.sources.tables import cut_lineage
-from creditlens.streaming.common import VersionedTable, run_available, stream_dirs, table_stream
+from creditlens.streaming.common import (
+    VersionedTable,
+    fold_log,
+    run_available,
+    stream_dirs,
+    table_stream,
+)
 
 
 def _newest_line(df: DataFrame) -> DataFrame:
@@ -31,9 +37,10 @@ def incremental_loan_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     newest good line per loan to the loan log — each folder written once per
     batch id, so a restart replays at most the unfinished batch and never
     applies a line twice.  The loan table keeps, per loan, the good line
-    with the greatest (file_name, line_no); it is resolved from the log
-    (merge-on-read, so a batch never rewrites the table) and written as a
-    version of ``<out>/loans`` numbered by the last batch it includes.
+    with the greatest (file_name, line_no).  It is resolved from the log
+    (merge-on-read, so a batch never rewrites the table): each run folds only
+    the log folders newer than the last written table version into a new
+    version of ``<out>/loans`` (which keeps ``file_name`` and ``line_no``).
     """
     out, ck = stream_dirs(spark, "incremental_loan_ingest", out_dir, checkpoint_dir)
     classified = VersionedTable(spark, f"{out}/classified")
@@ -49,9 +56,8 @@ def incremental_loan_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     run_available(stream.writeStream.foreachBatch(commit), ck)
     empty = good_lines(parse_loan_lines(spark.createDataFrame(
         [], "file_name STRING, line_no INT, value STRING")))
-    lines_seen = log.read_all(schema=empty.schema)
-    table = VersionedTable(spark, f"{out}/loans")
-    return table.write(_newest_line(lines_seen).select(*LOAN_COLUMNS), log.latest_version())
+    snapshot = fold_log(log, VersionedTable(spark, f"{out}/loans"), _newest_line, empty.schema)
+    return snapshot.select(*LOAN_COLUMNS)
 
 
 def streaming_default_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,

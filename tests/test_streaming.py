@@ -97,3 +97,23 @@ def test_change_apply_resumes_with_out_of_order_files(spark, sf001, tmp_path):
     resumed = SC.streaming_change_apply(spark, str(landing), out_dir=out, checkpoint_dir=ck,
                                         max_files_per_trigger=1)
     check_against_sql(resumed, sf001, Ch.MERGE_LOAN_CHANGES_SQL)
+
+
+def test_ingest_resumes_and_folds_only_new_batches(spark, sf001, tmp_path):
+    full = tmp_path / "full"
+    files = _split_table(spark, sf001, str(full), "loan_csv_lines", 4, "line_id")
+    landing = tmp_path / "landing"
+    (landing / "loan_csv_lines.parquet").mkdir(parents=True)
+    for f in files[:2]:
+        os.link(full / "loan_csv_lines.parquet" / f, landing / "loan_csv_lines.parquet" / f)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    SL.incremental_loan_ingest(spark, str(landing), out_dir=out, checkpoint_dir=ck,
+                               max_files_per_trigger=1)
+    for f in files[2:]:
+        os.link(full / "loan_csv_lines.parquet" / f, landing / "loan_csv_lines.parquet" / f)
+    resumed = SL.incremental_loan_ingest(spark, str(landing), out_dir=out, checkpoint_dir=ck,
+                                         max_files_per_trigger=1)
+    want = SL.newest_good_lines(parsed_lines(spark, sf001))
+    assert_same_rows(rows_of_spark(resumed), rows_of_spark(want))
+    # Two runs, two folded versions of the loan table.
+    assert len([d for d in os.listdir(f"{out}/loans") if d.startswith("v=")]) == 2
