@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions import bucket, credit_age_months, is_finite, issue_month, month_index, tenure_years
-from creditlens.operators.aggregates import default_rate_by, finite_sum, labelled, mean_of_numbers
+from creditlens.operators.aggregates import default_rate_by, finite_sum, mean_of_numbers
 from creditlens.operators.scan import OrderKey, ordered_scan
 from creditlens.plans.common import CURRENT_LOANS_SQL, loans
 
