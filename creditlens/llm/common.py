@@ -22,6 +22,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Letters A-Z in lower case, digits and everything beyond ASCII stand; the rest parts words.
+NORMAL = bytes(b + 32 if 0x41 <= b <= 0x5A else
+               b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
+               for b in range(256))
+
+
+def words(text: str | None) -> list[bytes]:
+    """Words of a text in UTF-8, without ASCII capitals and punctuation; a null text has none."""
+    return text.encode("utf-8", "surrogatepass").translate(NORMAL).split() if text else []
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document, from its id alone: crc32 of the id as text, modulo ``folds``."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
