@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,36 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits of the map that ``may_be_among`` broadcasts: 4 MB.
+SIEVE_BITS = 1 << 25
+
+
+def may_be_among(column: str, keys: DataFrame) -> Column:
+    """Whether a long column may hold one of ``keys`` (one column of the same name).
+
+    True for every key, and for other values about as often as keys fill a bitmap of
+    fixed size, which is all that is broadcast.  A join after this filter is exact
+    and need not move the rows that it would drop.  Null is never among the keys.
+    """
+    def place(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key.cast("long")), F.lit(SIEVE_BITS)) + 1
+
+    at = place(F.col(column))
+    maps = (keys.where(F.col(column).isNotNull()).groupBy(F.bitmap_bucket_number(at))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(at))).collect())
+    bits = np.zeros((SIEVE_BITS >> 15, 1 << 12), np.uint8)
+    for number, held in maps:
+        bits[number - 1] = np.frombuffer(held, np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def held_at(places: pd.Series) -> pd.Series:
+        places = places.to_numpy() - 1
+        return pd.Series(shared.value[places >> 3] >> (places & 7) & 1 == 1)
+
+    return F.col(column).isNotNull() & held_at(place(F.col(column)))
+
+
 #: Letters A-Z in lower case, digits and everything beyond ASCII stand; the rest parts words.
 NORMAL = bytes(b + 32 if 0x41 <= b <= 0x5A else
                b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import stored
+from creditlens.llm.common import may_be_among, stored
 from creditlens.llm.connected import components
 from creditlens.sources.tables import read_table
 
@@ -271,8 +271,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     hubs = stored(placed.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"))
                   .where("n > 1").drop("n"), "shingle-bands")
     gathered = components(placed.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    texts = (docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("text is not null")
-             .join(gathered, "node"))
+    # Few documents are gathered, so only their texts are moved.
+    texts = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+                   .where(F.col("text").isNotNull() & may_be_among("node", gathered.select("node")))
+                   .join(gathered, "node"), "shingle-texts")
     linked = components(verified_links(texts, width, percent))
     classes = stored(nodes.select("identity", "node").join(linked, "node", "left")
                      .select("identity", F.coalesce("component", "node").alias("component")),
@@ -289,9 +291,12 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     The smallest id of a group stays, with all rows that have it; so do rows without
     an id.
     """
-    gone = (near_duplicates(docs, **options).where("component_id < doc_id")
-            .select(F.col("doc_id").alias("gone")).distinct())
-    return docs.join(stored(gone, "near-duplicates"), docs["doc_id"] == F.col("gone"), "left_anti")
+    gone = stored(near_duplicates(docs, **options).where("component_id < doc_id")
+                  .select("doc_id").distinct(), "near-duplicates")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, "doc_id", may_be_among("doc_id", gone).alias("suspect"))
+    return (rows.where("not suspect").select("row.*")
+            .union(rows.where("suspect").join(gone, "doc_id", "left_anti").select("row.*")))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
