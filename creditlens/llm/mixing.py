@@ -152,4 +152,5 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return (mix(read_table(spark, data_dir, "documents"), keep=["doc_id"])
             .select("row.doc_id", "size", "source_size", "target", "taken",
                     F.array_min("positions").alias("first_position"))
-            .orderBy(F.col("first_position").asc_nulls_last()))
+            # The id parts the many documents without a position among tasks.
+            .orderBy(F.col("first_position").asc_nulls_last(), "doc_id"))
