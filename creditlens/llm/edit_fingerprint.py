@@ -2,8 +2,8 @@
 
 A walk reads a text character by character and at each step either stays or moves
 on, by a random choice that depends on the step and the character only.  All texts
-share the choices, so two texts walk in step again soon after an insertion or a
-deletion: edits become differences between what the walks see at the same steps.
+share the choices, so two texts mostly walk in step again soon after an insertion or
+a deletion: edits become differences between what the walks see at the same steps.
 A fingerprint keeps what the walk sees at sampled steps, as a hex digit each.
 Near duplicates are found by bands of sampled digits and verified by likeness.
 """
