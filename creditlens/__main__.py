@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+import uuid
 
 from creditlens.plans import changes, evaluation, features, lines, modeling, portfolio, quality, reports, risk
 from creditlens.streaming import changes as stream_changes
@@ -60,7 +61,9 @@ def main(argv: list[str] | None = None) -> int:
     if "checkpoint_dir" in params and args.checkpoint:
         kwargs["checkpoint_dir"] = args.checkpoint
     result = fn(spark, args.data, **kwargs)
-    result.write.mode("errorifexists").parquet(f"{args.out.rstrip('/')}/result")
+    # A resumed stream writes its result anew, into a folder of its own.
+    name = f"result-{uuid.uuid4().hex[:8]}" if "checkpoint_dir" in params else "result"
+    result.write.mode("errorifexists").parquet(f"{args.out.rstrip('/')}/{name}")
     return 0
 
 

@@ -48,7 +48,7 @@ def tenure_years(c: ColumnOrName) -> Column:
 
 
 def _digits(c: Column, n: int) -> Column:
-    return c.rlike(f"^[0-9]{{{n}}}$")
+    return c.rlike(rf"^[0-9]{{{n}}}\z")
 
 
 def month_index(c: ColumnOrName, base_year: int = 2000) -> Column:
@@ -95,7 +95,7 @@ def credit_age_months(c: ColumnOrName, as_of_year: int = 2021) -> Column:
 def is_calendar_date(c: ColumnOrName) -> Column:
     """True when the text is a real calendar date written ``yyyy-MM-dd``."""
     x = _col(c)
-    return (F.coalesce(x.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
+    return (F.coalesce(x.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit(False))
             & F.try_to_date(x, "yyyy-MM-dd").isNotNull())
 
 

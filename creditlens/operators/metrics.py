@@ -100,7 +100,8 @@ def binned_roc_auc(df: DataFrame, keys: Sequence[str] = ("model",), label: str =
     """
     keys = list(keys)
     counts = score_counts(df, keys, label, score)
-    scanned = ordered_scan(counts, keys, [OrderKey(score, descending=True)], totals=True)
+    scanned = ordered_scan(counts, keys, [OrderKey(score, descending=True)], totals=True,
+                           few_groups=True)
     # group_rows of the scan over (score, counts) rows is the number of distinct scores.
     grouping = F.greatest(F.lit(1), F.ceil(F.col("group_rows") / F.lit(num_bins)))
     binned = (scanned
@@ -154,7 +155,8 @@ def lift_by_decile(df: DataFrame, keys: Sequence[str] = ("model",), label: str =
     staged = df.select(*keys, label, score, tiebreak,
                        (F.col(label) == 1).cast("double").alias("__y"))
     ranked = ordered_scan(staged, keys, [OrderKey(score, descending=True), OrderKey(tiebreak)],
-                          sums=["__y"], num_partitions=num_partitions, totals=True)
+                          sums=["__y"], num_partitions=num_partitions, totals=True,
+                          few_groups=True)
     deciles = (ranked
                .withColumn("__rate", F.col("group_sum___y") / F.col("group_rows"))
                .withColumn("decile", (F.floor(F.lit(10) * (F.col("seq") - 1) / F.col("group_rows"))

@@ -11,9 +11,8 @@ row-number / running-sum / previous-row columns without that funnel:
    checkpointed (reliably, in the shared checkpoint folder) so that the two
    passes below see identical partitions: range bounds come from sampling,
    and recomputing them could move rows between partitions.
-2. Within each sorted partition a vectorised pandas pass (``mapInPandas``,
-   narrow, no extra shuffle) computes positions, running sums and previous
-   values relative to the start of the partition.
+2. Windows partitioned by (partition, group) compute positions, running sums
+   and previous values relative to the start of the partition.
 3. A JVM aggregate over the same checkpointed partitions gives, per (partition, group), the row count, value sums and last row.  A
    window over that summary, partitioned by group, has at most one row per
    partition per group, and only each partition's first group can continue
@@ -23,14 +22,11 @@ row-number / running-sum / previous-row columns without that funnel:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from creditlens.sources.tables import cut_lineage
 
@@ -57,64 +53,10 @@ def _default_partitions(df: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _local_scan(groups: list[str], sums: list[str], lags: list[str]):
-    """Per-partition pass: positions, exclusive running sums and previous values."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key = None
-        carry_pos = 0
-        carry_sum = {s: 0.0 for s in sums}
-        carry_last = {c: None for c in lags}
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            new = np.zeros(n, dtype=bool)
-            new[0] = True
-            for g in groups:
-                col = pdf[g]
-                prev = col.shift(1)
-                same = (col == prev) | (col.isna() & prev.isna())
-                new |= ~same.to_numpy(dtype=bool)
-            first_key = tuple(pdf[g].iloc[0] for g in groups)
-            continues = carry_key is not None and first_key == carry_key
-            new[0] = not continues
-            run_id = np.cumsum(new)
-            grouped = pdf.groupby(run_id, sort=False)
-            pos = grouped.cumcount().to_numpy() + 1
-            first_run = run_id == run_id[0]
-            if continues:
-                pos = pos + np.where(first_run, carry_pos, 0)
-            out = pdf.copy()
-            out["__lpos"] = pos.astype("int64")
-            for s in sums:
-                vals = pdf[s].astype("float64").fillna(0.0)
-                excl = vals.groupby(run_id, sort=False).cumsum().to_numpy() - vals.to_numpy()
-                if continues:
-                    excl = excl + np.where(first_run, carry_sum[s], 0.0)
-                out[f"__lcum_{s}"] = excl
-            for c in lags:
-                shifted = pdf[c].groupby(run_id, sort=False).shift(1)
-                if continues:
-                    shifted = shifted.astype(object)
-                    shifted.iloc[0] = carry_last[c]
-                out[f"__lprev_{c}"] = shifted
-            # carry the last run into the next batch
-            carry_key = tuple(pdf[g].iloc[-1] for g in groups)
-            carry_pos = int(pos[-1])
-            for s in sums:
-                carry_sum[s] = float(out[f"__lcum_{s}"].iloc[-1]) + float(
-                    0.0 if pd.isna(pdf[s].iloc[-1]) else pdf[s].iloc[-1])
-            for c in lags:
-                carry_last[c] = pdf[c].iloc[-1]
-            yield out
-
-    return run
-
-
 def ordered_scan(df: DataFrame, groups: Sequence[str], order: Sequence[OrderKey],
                  sums: Sequence[str] = (), lags: Sequence[str] = (),
-                 num_partitions: int | None = None, totals: bool = False) -> DataFrame:
+                 num_partitions: int | None = None, totals: bool = False,
+                 few_groups: bool = False) -> DataFrame:
     """Add, per row, its place in the ``order`` of its ``groups``.
 
     Adds ``seq`` (1-based row number), ``cum_<s>`` for each of ``sums`` (sum
@@ -122,7 +64,8 @@ def ordered_scan(df: DataFrame, groups: Sequence[str], order: Sequence[OrderKey]
     ``prev_<c>`` for each of ``lags`` (``c`` of the previous row in the group,
     NULL for the first).  With ``totals``, also ``group_rows`` and
     ``group_sum_<s>``, taken from the partition summary rather than from a
-    second pass over the input.  ``order`` should make rows unique within a
+    second pass over the input; with ``few_groups``, when the caller knows that
+    groups are few, these totals are broadcast.  ``order`` should make rows unique within a
     group; rows tying on every key are numbered in an arbitrary but fixed
     order.
     """
@@ -153,13 +96,14 @@ def ordered_scan(df: DataFrame, groups: Sequence[str], order: Sequence[OrderKey]
                        F.lag("__tail").over(by_group).alias("__off_tail"))
                .where(F.col("__off_n").isNotNull()))
 
-    # Local pass over each sorted partition.
-    local_in = ranged.withColumn("__pid", F.spark_partition_id())
-    fields = list(local_in.schema.fields)
-    fields.append(T.StructField("__lpos", T.LongType()))
-    fields += [T.StructField(f"__lcum_{s}", T.DoubleType()) for s in sums]
-    fields += [T.StructField(f"__lprev_{c}", local_in.schema[c].dataType) for c in lags]
-    local = local_in.mapInPandas(_local_scan(groups, sums, lags), T.StructType(fields))
+    # Places within each partition: a hot group stays cut at partition borders.
+    here = Window.partitionBy("__pid", *groups).orderBy(*[k.sort() for k in order])
+    earlier = here.rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__pid", F.spark_partition_id()).select(
+        "*", F.row_number().over(here).alias("__lpos"),
+        *[F.coalesce(F.sum(F.coalesce(F.col(s).cast("double"), F.lit(0.0))).over(earlier), F.lit(0.0))
+          .alias(f"__lcum_{s}") for s in sums],
+        *[F.lag(c).over(here).alias(f"__lprev_{c}") for c in lags])
 
     cond = [local["__pid"] == offsets["__pid"]] + [
         local[g].eqNullSafe(offsets[g]) for g in groups]
@@ -176,6 +120,8 @@ def ordered_scan(df: DataFrame, groups: Sequence[str], order: Sequence[OrderKey]
         return result
     group_totals = summary.groupBy(*groups).agg(
         F.sum("__n").alias("group_rows"), *[F.sum(f"__s_{s}").alias(f"group_sum_{s}") for s in sums])
+    if few_groups:
+        group_totals = F.broadcast(group_totals)
     cond = [result[g].eqNullSafe(group_totals[g]) for g in groups]
     return result.join(group_totals, cond, "left").select(
         result["*"], "group_rows", *[f"group_sum_{s}" for s in sums])

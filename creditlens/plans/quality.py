@@ -53,17 +53,17 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _violations() -> list[tuple[str, F.Column]]:
     c = F.col
     tenure_ok = c("work_year").isin(*TENURE_LABELS)
-    month_re = "^(" + "|".join([*MONTH_ABBREVIATIONS, "Dec"]) + ")-[0-9]{4}$"
+    month_re = "^(" + "|".join([*MONTH_ABBREVIATIONS, "Dec"]) + ")-[0-9]{4}\\z"
     grade_ok = (c("class").isin(*"ABCDEFG")
                 & (F.substring(c("sub_class"), 1, 1) == c("class"))
-                & c("sub_class").rlike("^[A-G][1-5]$"))
+                & c("sub_class").rlike(r"^[A-G][1-5]\z"))
     return [
         ("amount", ~F.coalesce(~F.isnan("total_loan") & (c("total_loan") > 0)
                                & (F.abs(c("total_loan")) != float("inf")), F.lit(False))),
         ("term", ~F.coalesce(c("year_of_loan").isin(3, 5), F.lit(False))),
         ("grade", ~F.coalesce(grade_ok, F.lit(False))),
         ("industry", F.coalesce(c("industry") != F.trim(c("industry")), F.lit(True))
-         | c("industry").rlike(r"^\s|\s$")),
+         | c("industry").rlike(r"^\s|\s\z")),
         ("tenure", c("work_year").isNotNull() & ~tenure_ok),
         ("issue_date", c("issue_date").isNotNull() & ~is_calendar_date(c("issue_date"))),
         ("credit_month", c("earlies_credit_mon").isNotNull()

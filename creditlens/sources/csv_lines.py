@@ -20,24 +20,26 @@ from creditlens.schema import LOAN_COLUMNS, LOAN_FIELDS
 BOM = "﻿"
 HEADER_LINE = ",".join(LOAN_COLUMNS)
 
-# A comma outside double quotes: followed by an even number of quote marks.
-_UNQUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A quoted field with doubled quote marks inside.  Possessive repeats keep the matcher
+# from going back, which on long lines would overflow its stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# A comma and the field after it; a stray quote mark does not make a field quoted.
+_FIELD = rf',(?:{_QUOTED}(?=,|\z)|[^,]*+)'
 # Optionally signed decimal numeral with optional fraction and exponent.
-NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER = r"^[+-]?[0-9]+$"
+NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def clean_line(value: Column) -> Column:
     """Drop one trailing carriage return and one leading byte-order mark."""
-    no_cr = F.regexp_replace(value, "\r$", "")
+    no_cr = F.regexp_replace(value, r"\r\z", "")
     return F.regexp_replace(no_cr, f"^{BOM}", "")
 
 
 def _unquote(field: Column) -> Column:
     """Strip surrounding double quotes and undouble inner ones."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 2 ** 31 - 1), '"$', "")
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.rlike(rf"\A{_QUOTED}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
@@ -66,10 +68,11 @@ def parse_loan_lines(lines: DataFrame, value: str = "value",
     whole-stage code generation.
     """
     line = clean_line(F.col(value))
-    # The quote-aware split (a look-ahead per comma) only runs on lines that
-    # hold a quote mark; all other lines take a plain split.
+    # The quote-aware split only runs on lines that hold a quote mark; all other
+    # lines take a plain split.
     has_quote = line.contains('"')
-    quoted_split = F.transform(F.split(line, _UNQUOTED_COMMA, -1), _unquote)
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(0))
+    quoted_split = F.transform(found, lambda x: _unquote(F.substring(x, F.lit(2), F.length(x))))
     fields = F.when(has_quote, quoted_split).otherwise(F.split(line, ",", -1))
     staged = lines.select(*keep, F.col(value), line.alias("__line"), fields.alias("__f"))
 

@@ -16,14 +16,13 @@ from creditlens.streaming.common import (
     run_available,
     stream_dirs,
     table_stream,
-    upsert,
 )
 
 LATENESS = "24 hours"
 
 
-def _is_on_time(stream: DataFrame) -> F.Column:
-    return F.col("ingested_at") <= F.col("changed_at") + F.expr(f"INTERVAL {LATENESS}")
+def _distinct_changes(changes: DataFrame) -> DataFrame:
+    return changes.dropDuplicates(["change_id"])
 
 
 def hourly_changes_with_watermark(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -31,48 +30,26 @@ def hourly_changes_with_watermark(spark: SparkSession, data_dir: str, out_dir: s
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct changes per UTC hour of change time, on time and late, plus on-time deletes.
 
-    A change is late when it arrives more than a day after it happened.
-    On-time changes go through a watermark of one day on ``changed_at``:
-    with changes landing in arrival order, an on-time change is never behind
-    that watermark, so the watermark only bounds state — deduplication and
-    hour windows older than a day are released.  Late changes are counted in
-    a second query, deduplicated under a one-day watermark on arrival time
-    (copies of a change share it), so they never touch the on-time counts.
+    A change is late when it arrives more than a day after it happened.  That is
+    decided for each change from its own two times, so files may land in any order.
+    Each micro-batch appends its distinct changes to a log; each run folds the new
+    part of the log into a snapshot of distinct changes and counts that.
     """
     out, ck = stream_dirs(spark, "hourly_changes_with_watermark", out_dir, checkpoint_dir)
-    stream = table_stream(spark, data_dir, "loan_changes", max_files_per_trigger)
-    hour = F.window("changed_at", "1 hour").start.alias("window_start")
-
-    on_time = (stream.where(_is_on_time(stream))
-               .withWatermark("changed_at", LATENESS)
-               .dropDuplicatesWithinWatermark(["change_id"])
-               .groupBy(hour)
-               .agg(F.count(F.lit(1)).alias("on_time"),
-                    F.count_if(F.col("op") == "delete").alias("deletes")))
-    late = (stream.where(~_is_on_time(stream))
-            .withWatermark("ingested_at", LATENESS)
-            .dropDuplicatesWithinWatermark(["change_id"])
-            .groupBy(hour)
-            .agg(F.count(F.lit(1)).alias("late")))
-
-    tables = {}
-    for name, agg in (("on_time", on_time), ("late", late)):
-        table = VersionedTable(spark, f"{out}/{name}")
-        tables[name] = (table, agg.schema)
-
-        def commit(batch: DataFrame, batch_id: int, table=table) -> None:
-            prev = table.read(before=batch_id, schema=batch.schema)
-            table.write(upsert(prev, batch, ["window_start"]), batch_id)
-
-        run_available(agg.writeStream.outputMode("update").foreachBatch(commit), f"{ck}/{name}")
-
-    on = tables["on_time"][0].read(schema=tables["on_time"][1])
-    lt = tables["late"][0].read(schema=tables["late"][1])
-    joined = on.join(lt, "window_start", "full_outer")
-    return joined.select("window_start",
-                         F.coalesce("on_time", F.lit(0)).cast("bigint").alias("on_time"),
-                         F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
-                         F.coalesce("deletes", F.lit(0)).cast("bigint").alias("deletes"))
+    log = VersionedTable(spark, f"{out}/change_log")
+    stream = (table_stream(spark, data_dir, "loan_changes", max_files_per_trigger)
+              .select("change_id", "op", "changed_at", "ingested_at"))
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        log.write(_distinct_changes(batch), batch_id)
+
+    run_available(stream.writeStream.foreachBatch(commit), ck)
+    changes = fold_log(log, VersionedTable(spark, f"{out}/change_snapshot"), _distinct_changes,
+                       stream.schema)
+    on_time = F.col("ingested_at") <= F.col("changed_at") + F.expr(f"INTERVAL {LATENESS}")
+    return changes.groupBy(F.window("changed_at", "1 hour").start.alias("window_start")).agg(
+        F.count_if(on_time).alias("on_time"), F.count_if(~on_time).alias("late"),
+        F.count_if(on_time & (F.col("op") == "delete")).alias("deletes"))
 
 
 def streaming_change_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None,

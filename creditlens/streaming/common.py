@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditlens.sources.tables import checkpoint_root, job_output_dir
+from creditlens.sources.tables import job_output_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,10 +48,16 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
 
 def stream_dirs(spark: SparkSession, job: str, out_dir: str | None,
                 checkpoint_dir: str | None) -> tuple[str, str]:
-    """(output folder, checkpoint folder) of a streaming job run."""
+    """(output folder, checkpoint folder) of a streaming job run.
+
+    Progress is kept inside the output folder unless told otherwise, so passing
+    ``out_dir`` again resumes the job.  Progress without the output it belongs to
+    would lose rows, so ``checkpoint_dir`` needs ``out_dir``.
+    """
+    if checkpoint_dir and not out_dir:
+        raise ValueError("checkpoint_dir needs the out_dir whose progress it holds")
     out = job_output_dir(spark, job, out_dir)
-    ck = checkpoint_dir or f"{checkpoint_root(spark)}/creditlens/streams/{job}/run-{uuid.uuid4().hex}"
-    return out, ck
+    return out, checkpoint_dir or f"{out}/progress"
 
 
 def run_available(writer, checkpoint: str) -> None:

@@ -63,3 +63,31 @@ def test_parse_edge_lines(spark):
     assert parsed[5]["reason"] == "missing_or_bad_loan_id"
     assert parsed[8]["reason"] == "bad_year_of_loan"
     assert good_lines(parse_loan_lines(_lines(spark, values))).count() == 4
+
+
+def _classified(spark, line):
+    from creditlens.sources.csv_lines import parse_loan_lines
+
+    rows = spark.createDataFrame([("f", 1, line)], "file_name string, line_no int, value string")
+    return parse_loan_lines(rows).select("kind", "reason", "industry").first()
+
+
+def _loan_line(industry):
+    from creditlens.schema import LOAN_COLUMNS
+
+    given = {"loan_id": "1", "user_id": "2", "industry": industry}
+    return ",".join(given.get(c, "") for c in LOAN_COLUMNS)
+
+
+def test_quote_marks_in_lines(spark):
+    # All lines are made up for the test.
+    assert tuple(_classified(spark, _loan_line('Pipes 5" and up'))) == ("good", None, 'Pipes 5" and up')
+    assert tuple(_classified(spark, _loan_line('"Oil, gas ""and"" coal"'))) == (
+        "good", None, 'Oil, gas "and" coal')
+    assert _classified(spark, ",".join(['"x"'] * 50_000)).reason == "field_count"
+
+
+def test_one_carriage_return_is_removed(spark):
+    line = ",".join(_loan_line("Energy").split(",")[:-1] + ["7"])  # the last field is an integer
+    assert _classified(spark, line + "\r").kind == "good"
+    assert _classified(spark, line + "\r\r").kind == "bad"

@@ -89,3 +89,16 @@ def test_ordered_scan_totals(spark):
             df.groupBy("g").agg(F.count("*").alias("n"), F.sum("v").alias("s")).collect()}
     for r in got.select("g", "group_rows", "group_sum_v").distinct().collect():
         assert (r["group_rows"], r["group_sum_v"]) == want[r["g"]]
+
+
+def test_ordered_scan_keeps_large_ids_and_null_groups(spark):
+    from pyspark.sql import functions as F
+
+    from creditlens.operators.scan import OrderKey, ordered_scan
+
+    first = 2**53 + 1
+    rows = spark.range(first, first + 25_000).select("id", F.lit(None).cast("string").alias("g"))
+    found = ordered_scan(rows, ["g"], [OrderKey("id")], lags=["id"])
+    assert found.agg(F.max("seq")).first()[0] == 25_000
+    assert found.where(F.col("prev_id") != F.col("id") - 1).count() == 0
+    assert found.where("prev_id is null").count() == 1

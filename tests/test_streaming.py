@@ -2,6 +2,7 @@
 from saved progress after a stop."""
 
 import os
+import shutil
 
 import pytest
 from conftest import check_against_sql, rows_of_spark, assert_same_rows
@@ -59,12 +60,10 @@ def _split_table(spark, src, dst, name, parts, order):
 @pytest.mark.parametrize("job,sql,table,order", [
     (SI.streaming_industry_counts, SI.STREAMING_INDUSTRY_COUNTS_SQL, "loan_records", "loan_id"),
     (SC.hourly_changes_with_watermark, SC.HOURLY_CHANGES_WITH_WATERMARK_SQL, "loan_changes",
-     "ingested_at"),
+     "loan_id"),
 ], ids=["industry", "hourly"])
 def test_resume_after_stop(spark, sf001, tmp_path, job, sql, table, order):
-    # Deliveries split by loan id arrive in no particular time order, which
-    # first-delivery counting must tolerate; the change feed lands in
-    # arrival order, which its lateness watermark relies on.
+    # Rows split by loan id arrive in no particular time order.
     full = tmp_path / "full"
     files = _split_table(spark, sf001, str(full), table, 4, order)
     # First run sees only the first two files, as if the job stopped there.
@@ -86,7 +85,7 @@ def test_change_apply_resumes_with_out_of_order_files(spark, sf001, tmp_path):
     files = _split_table(spark, sf001, str(full), "loan_changes", 4, "loan_id")
     landing = tmp_path / "landing"
     (landing / "loan_changes.parquet").mkdir(parents=True)
-    os.link(f"{sf001}/loan_records.parquet", landing / "loan_records.parquet")
+    shutil.copy(f"{sf001}/loan_records.parquet", landing / "loan_records.parquet")
     for f in files[:2]:
         os.link(full / "loan_changes.parquet" / f, landing / "loan_changes.parquet" / f)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
