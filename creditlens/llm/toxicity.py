@@ -30,6 +30,8 @@ MAX_TERMS = 500
 #: Toxic documents with a term, times the log of how much likelier they have it, from which
 #: the term is gathered: three documents do if no other has it.
 EVIDENCE = 11.0
+#: Terms that a task counts before it hands the sums on.
+HELD_TERMS = 300_000
 #: A document counts as toxic from this score on.
 TOXIC = 0.3
 #: Gathered terms are dealt to so many voters for each kind of term.
@@ -62,11 +64,18 @@ def gathered_terms(sample: DataFrame, most: int = MAX_TERMS) -> list[bytes]:
     """Terms that stand out in the toxic documents of a bounded sample."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         clean, toxic = Counter(), Counter()
+
+        def sums() -> pd.DataFrame:
+            return pd.DataFrame([(t, toxic[t], clean[t]) for t in toxic.keys() | clean.keys()],
+                                columns=["term", "toxic", "clean"])
+
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"], strict=True):
                 (toxic if label else clean).update(terms(text))
-        yield pd.DataFrame([(t, toxic[t], clean[t]) for t in toxic.keys() | clean.keys()],
-                           columns=["term", "toxic", "clean"])
+                if len(toxic) + len(clean) > HELD_TERMS:
+                    yield sums()
+                    clean, toxic = Counter(), Counter()
+        yield sums()
 
     sizes = sample.groupBy("toxic").count().collect()
     n = {r[0]: r[1] for r in sizes}
@@ -147,11 +156,11 @@ def fit(sample: DataFrame) -> ToxicityModel:
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [terms(t) for t in batch["text"]]
-            yield pd.DataFrame({
-                "votes": [voters.votes(t, f) for t, f in zip(batch["text"], found, strict=True)],
-                "held": [[float(t in f) for t in voters.terms] for f in found],
-                "toxic": batch["toxic"]})
+            rows = []
+            for text, label in zip(batch["text"], batch["toxic"], strict=True):
+                found = terms(text)
+                rows.append((voters.votes(text, found), [float(t in found) for t in voters.terms], label))
+            yield pd.DataFrame(rows, columns=["votes", "held", "toxic"])
 
     seen = stored(sample.mapInPandas(looked_up, "votes array<double>, held array<double>, toxic double"),
                   "toxicity-votes")
