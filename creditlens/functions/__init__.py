@@ -9,10 +9,11 @@ from creditlens.functions.decoders import (
     month_index_from_date,
     tenure_years,
 )
-from creditlens.functions.numeric import bucket, is_finite, total_interest
+from creditlens.functions.numeric import bucket, bucket_start, is_finite, total_interest
 
 __all__ = [
     "bucket",
+    "bucket_start",
     "credit_age_months",
     "is_calendar_date",
     "is_finite",

@@ -19,14 +19,21 @@ def is_finite(c: ColumnOrName) -> Column:
 
 
 def bucket(c: ColumnOrName, width: float = 1000) -> Column:
-    """Bucket number ``floor(c / width)`` as BIGINT; NULL for non-finite input.
+    """Bucket number ``floor(c / width)`` as BIGINT; NULL for non-finite input
+    and for numbers beyond BIGINT.
 
     Flooring (not truncation) sends -500 to bucket -1, so every bucket is the
     half-open range ``[b * width, (b + 1) * width)``.  NaN must be screened
     out first because Spark's ``floor(NaN)`` is 0.
     """
     x = _col(c)
-    return F.when(is_finite(x), F.floor(x / F.lit(width)).cast("bigint"))
+    number = x / F.lit(width)
+    return F.when(is_finite(x) & (F.abs(number) < F.lit(2.0 ** 63)), F.floor(number).cast("bigint"))
+
+
+def bucket_start(c: ColumnOrName, width: int = 1000) -> Column:
+    """Lower bound of the bucket that holds ``c``; NULL where ``bucket`` is, or beyond BIGINT."""
+    return F.try_multiply(bucket(c, width), F.lit(width).cast("bigint"))
 
 
 def total_interest(years: ColumnOrName, payment: ColumnOrName,

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.functions.numeric import bucket, is_finite
+from creditlens.functions.numeric import bucket_start, is_finite
 from creditlens.schema import LABEL
 
 
@@ -73,14 +73,13 @@ def histogram(df: DataFrame, col: str, width: int = 1000) -> DataFrame:
 
     Bucket ``[lo, lo + width)`` with ``lo = width * floor(x / width)``; empty
     buckets are omitted and NULL, NaN and infinite values are skipped.
+    Finite values whose bucket lies beyond BIGINT are counted in one last row
+    with NULL bounds.
     """
-    b = bucket(F.col(col), width)
     counted = (df.where(is_finite(F.col(col)))
-               .groupBy(b.alias("__b")).agg(F.count(F.lit(1)).alias("count")))
-    return (counted.select((F.col("__b") * F.lit(width)).cast("bigint").alias("lo"),
-                           ((F.col("__b") + F.lit(1)) * F.lit(width)).cast("bigint").alias("hi"),
-                           "count")
-            .orderBy("lo"))
+               .groupBy(bucket_start(col, width).alias("lo")).agg(F.count(F.lit(1)).alias("count")))
+    return (counted.select("lo", F.try_add("lo", F.lit(width)).alias("hi"), "count")
+            .orderBy(F.col("lo").asc_nulls_last()))
 
 
 def labelled(df: DataFrame, label: str = LABEL) -> DataFrame:

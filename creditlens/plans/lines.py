@@ -108,5 +108,5 @@ def loan_amount_histogram_from_lines(spark: SparkSession, data_dir: str, width:
          .where(is_finite(F.col("amount"))))
     hist = materialize(histogram(d, "amount", width), f"{out}/table")
     write_lines(hist, bucket_line(F.col("lo"), F.col("hi"), F.col("count")),
-                [F.col("lo")], f"{out}/report")
-    return hist.orderBy("lo")
+                [F.col("lo").asc_nulls_last()], f"{out}/report")
+    return hist.orderBy(F.col("lo").asc_nulls_last())

@@ -63,8 +63,8 @@ def loan_amount_histogram(spark: SparkSession, data_dir: str, width: int = 1000,
     hist = materialize(histogram(loans(spark, data_dir, ["total_loan"]), "total_loan", width),
                        f"{out}/table")
     write_lines(hist, bucket_line(F.col("lo"), F.col("hi"), F.col("count")),
-                [F.col("lo")], f"{out}/report")
-    return hist.orderBy("lo")
+                [F.col("lo").asc_nulls_last()], f"{out}/report")
+    return hist.orderBy(F.col("lo").asc_nulls_last())
 
 
 EMPLOYER_TYPE_SHARES_SQL = f"""WITH {CURRENT_LOANS_SQL}

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.functions import bucket, credit_age_months, is_finite, issue_month, month_index, tenure_years
+from creditlens.functions import bucket_start, credit_age_months, is_finite, issue_month, month_index, tenure_years
 from creditlens.operators.aggregates import default_rate_by, finite_sum, mean_of_numbers
 from creditlens.operators.scan import OrderKey, ordered_scan
 from creditlens.plans.common import CURRENT_LOANS_SQL, loans
@@ -66,7 +66,7 @@ def default_rate_by_amount_bucket(spark: SparkSession, data_dir: str, width: int
     """Default rate and mean interest per principal bucket, ``lo`` ascending."""
     cur = loans(spark, data_dir, ["total_loan", "is_default", "interest"]) \
         .where(is_finite(F.col("total_loan")))
-    lo = (bucket("total_loan", width) * F.lit(width)).cast("bigint").alias("lo")
+    lo = bucket_start("total_loan", width).alias("lo")
     return (default_rate_by(cur, [lo], extra=[mean_of_numbers("interest").alias("mean_interest")])
             .orderBy("lo"))
 
@@ -124,9 +124,7 @@ SELECT CAST(CASE WHEN NOT isnan(scoring_low) THEN 20 * floor(scoring_low / 20) E
 def default_rate_by_score_band(spark: SparkSession, data_dir: str, width: int = 20) -> DataFrame:
     """Default rate per credit-score band ``width`` points wide."""
     cur = loans(spark, data_dir, ["scoring_low", "is_default"])
-    band = F.when(~F.isnan("scoring_low"),
-                  F.floor(F.col("scoring_low") / F.lit(width)) * F.lit(width)).cast("bigint")
-    return (default_rate_by(cur, [band.alias("band_lo")])
+    return (default_rate_by(cur, [bucket_start("scoring_low", width).alias("band_lo")])
             .orderBy(F.col("band_lo").asc_nulls_last()))
 
 
@@ -171,11 +169,11 @@ FROM lab GROUP BY 1 ORDER BY default_rate DESC, region ASC NULLS LAST"""
 def default_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate and finite principal of labelled current loans per region code.
 
-    Region codes are whole numbers stored as doubles; NULL and NaN form one
-    NULL group.  Rows are ordered by default rate, highest first.
+    Region codes are whole numbers stored as doubles; NULL, NaN and infinities form
+    one NULL group.  Rows are ordered by default rate, highest first.
     """
     cur = loans(spark, data_dir, ["region", "is_default", "total_loan"])
-    region = F.when(~F.isnan("region"), F.col("region")).cast("bigint").alias("region")
+    region = F.when(~F.isnan("region"), F.col("region")).try_cast("bigint").alias("region")
     return (default_rate_by(cur, [region], extra=[finite_sum(F.col("total_loan")).alias("principal")])
             .orderBy(F.col("default_rate").desc(), F.col("region").asc_nulls_last()))
 

@@ -53,8 +53,9 @@ def industry_line(industry: Column, count: Column) -> Column:
 
 
 def bucket_line(lo: Column, hi: Column, count: Column) -> Column:
-    """``'((lo,hi),count)'`` with integers in plain decimal."""
-    return F.concat(F.lit("(("), lo.cast("string"), F.lit(","), hi.cast("string"),
+    """``'((lo,hi),count)'`` with integers in plain decimal; a NULL bound prints as empty text."""
+    bounds = [F.coalesce(c.cast("string"), F.lit("")) for c in (lo, hi)]
+    return F.concat(F.lit("(("), bounds[0], F.lit(","), bounds[1],
                     F.lit("),"), count.cast("string"), F.lit(")"))
 
 

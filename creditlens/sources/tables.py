@@ -33,6 +33,11 @@ def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_changes")
 
 
+def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment ledger of serviced loans."""
+    return read_table(spark, data_dir, "loan_payments")
+
+
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text lines of landed loan CSV files."""
     return read_table(spark, data_dir, "loan_csv_lines")

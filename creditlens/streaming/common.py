@@ -134,11 +134,6 @@ def upsert(prev: DataFrame, updates: DataFrame, keys: Sequence[str],
     return untouched.unionByName(new_rows.select(*prev.columns))
 
 
-def micros(col: str) -> F.Column:
-    """Timestamp as microseconds since the epoch (time-zone independent)."""
-    return F.unix_micros(F.col(col))
-
-
 def fold_log(log: VersionedTable, snapshots: VersionedTable, reduce, schema: T.StructType) -> DataFrame:
     """Fold a log into its latest snapshot: ``reduce(snapshot ∪ newer log versions)``.
 

@@ -1,30 +1,22 @@
 """Streaming intake of loan deliveries: running counts that count each loan
 once (by its earliest delivery), and daily intake volumes.
 
-First-delivery tracking keeps one small state entry per loan in the state
-store (``applyInPandasWithState``).  When a delivery older than the one
-already counted arrives, the state function retracts the old values (-1)
-and adds the new ones (+1); a streaming aggregation sums those deltas per
-reported value.  The running totals are committed per micro-batch into a
-versioned table, so a restart from the checkpoint neither loses nor repeats
-a batch.
+Each micro-batch appends the earliest delivery it holds of each loan to a log.
+The log is folded into a snapshot with one row per loan, from which the counts
+are taken, so a late delivery that turns out to be earlier corrects them.  A
+restart from the saved progress neither loses nor repeats a batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from creditlens.functions import bucket
-from creditlens.operators.aggregates import with_total_share
+from creditlens.operators.aggregates import count_by, histogram, share_by
+from creditlens.operators.dedup import earliest_deliveries
 from creditlens.streaming.common import (
     VersionedTable,
-    micros,
+    fold_log,
     run_available,
     stream_dirs,
     table_stream,
@@ -32,93 +24,34 @@ from creditlens.streaming.common import (
 )
 
 
-def _first_delivery_state(values: Sequence[str]):
-    """State function: per loan, the earliest (received_at, source_file) delivery's values.
-
-    Most loans arrive once, so the common path reads one row with plain
-    indexing instead of concatenating and sorting frames.
-    """
-    names = list(values)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        r = rows["__r"].to_numpy()
-        sf = rows["source_file"].to_numpy()
-        best = 0
-        for j in range(1, len(r)):
-            if (r[j], sf[j]) < (r[best], sf[best]):
-                best = j
-        cand = (int(r[best]), str(sf[best]))
-        new_vals = []
-        for v in names:
-            x = rows[v].iat[best]
-            new_vals.append(None if pd.isna(x) else x)
-        columns: dict[str, list] = {v: [] for v in names}
-        deltas: list[int] = []
-        if state.exists:
-            old = state.get
-            if cand < (int(old[0]), str(old[1])):
-                for v, x in zip(names, old[2:]):
-                    columns[v].append(x)
-                deltas.append(-1)
-                for v, x in zip(names, new_vals):
-                    columns[v].append(x)
-                deltas.append(1)
-                state.update((*cand, *new_vals))
-        else:
-            for v, x in zip(names, new_vals):
-                columns[v].append(x)
-            deltas.append(1)
-            state.update((*cand, *new_vals))
-        columns["delta"] = deltas
-        yield pd.DataFrame(columns, dtype=object)
-
-    return step
-
-
-def first_delivery_deltas(stream: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """+1/-1 rows per reported value as each loan's earliest delivery becomes known."""
-    staged = stream.select("loan_id", micros("received_at").alias("__r"), "source_file",
-                           *[expr.alias(name) for name, expr in values.items()])
-    value_fields = [staged.schema[name] for name in values]
-    out_schema = T.StructType([*[T.StructField(f.name, f.dataType) for f in value_fields],
-                               T.StructField("delta", T.LongType())])
-    state_schema = T.StructType([T.StructField("r", T.LongType()),
-                                 T.StructField("sf", T.StringType()),
-                                 *[T.StructField(f"s_{f.name}", f.dataType) for f in value_fields]])
-    return staged.groupBy("loan_id").applyInPandasWithState(
-        _first_delivery_state(list(values)), out_schema, state_schema, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def _running_counts(spark: SparkSession, data_dir: str, job: str, values: dict[str, Column],
-                    out_dir: str | None, checkpoint_dir: str | None,
-                    max_files_per_trigger: int | None) -> DataFrame:
-    out, ck = stream_dirs(spark, job, out_dir, checkpoint_dir)
-    keys = list(values)
-    stream = table_stream(spark, data_dir, "loan_records", max_files_per_trigger)
-    counts = (first_delivery_deltas(stream, values)
-              .groupBy(*keys).agg(F.sum("delta").alias("count")))
-    table = VersionedTable(spark, f"{out}/counts")
+def _first_deliveries(spark: SparkSession, data_dir: str, column: str, out: str, checkpoint: str,
+                      max_files_per_trigger: int | None) -> DataFrame:
+    """``column`` of each loan's earliest delivery among everything streamed so far."""
+    log = VersionedTable(spark, f"{out}/delivery_log")
+    stream = (table_stream(spark, data_dir, "loan_records", max_files_per_trigger)
+              .select("loan_id", "received_at", "source_file", column))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(before=batch_id, schema=batch.schema)
-        table.write(upsert(prev, batch, keys), batch_id)
+        log.write(earliest_deliveries(batch), batch_id)
+
+    run_available(stream.writeStream.foreachBatch(commit), checkpoint)
+    return fold_log(log, VersionedTable(spark, f"{out}/delivery_snapshot"), earliest_deliveries,
+                    stream.schema)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(commit), ck)
-    final = table.read(schema=counts.schema)
-    return final.where(F.col("count") > 0)
+
+def _write_counts(spark: SparkSession, counts: DataFrame, out: str) -> DataFrame:
+    """Write running counts as the next version of ``<out>/counts``."""
+    table = VersionedTable(spark, f"{out}/counts")
+    return table.write(counts, table.latest_version() + 1)
 
 
 def streaming_industry_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               checkpoint_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running loans per industry, each loan counted once by its earliest delivery."""
-    counts = _running_counts(spark, data_dir, "streaming_industry_counts",
-                             {"industry": F.col("industry")}, out_dir, checkpoint_dir,
-                             max_files_per_trigger)
-    return counts.select("industry", "count")
+    out, ck = stream_dirs(spark, "streaming_industry_counts", out_dir, checkpoint_dir)
+    first = _first_deliveries(spark, data_dir, "industry", out, ck, max_files_per_trigger)
+    return _write_counts(spark, count_by(first, "industry"), out)
 
 
 def streaming_amount_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -126,23 +59,19 @@ def streaming_amount_histogram(spark: SparkSession, data_dir: str, out_dir: str
                                max_files_per_trigger: int | None = None,
                                width: int = 1000) -> DataFrame:
     """Running histogram of loan principals, each loan counted once by its earliest delivery."""
-    counts = _running_counts(spark, data_dir, "streaming_amount_histogram",
-                             {"__b": bucket("total_loan", width)}, out_dir, checkpoint_dir,
-                             max_files_per_trigger)
-    return (counts.where(F.col("__b").isNotNull())
-            .select((F.col("__b") * width).cast("bigint").alias("lo"),
-                    ((F.col("__b") + 1) * width).cast("bigint").alias("hi"), "count")
-            .orderBy("lo"))
+    out, ck = stream_dirs(spark, "streaming_amount_histogram", out_dir, checkpoint_dir)
+    first = _first_deliveries(spark, data_dir, "total_loan", out, ck, max_files_per_trigger)
+    return (_write_counts(spark, histogram(first, "total_loan", width), out)
+            .orderBy(F.col("lo").asc_nulls_last()))
 
 
 def streaming_employer_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               checkpoint_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running employer-type counts and shares of distinct loans."""
-    counts = _running_counts(spark, data_dir, "streaming_employer_shares",
-                             {"employer_type": F.col("employer_type")}, out_dir, checkpoint_dir,
-                             max_files_per_trigger)
-    return with_total_share(counts.select("employer_type", "count"))
+    out, ck = stream_dirs(spark, "streaming_employer_shares", out_dir, checkpoint_dir)
+    first = _first_deliveries(spark, data_dir, "employer_type", out, ck, max_files_per_trigger)
+    return _write_counts(spark, share_by(first, "employer_type"), out)
 
 
 def daily_intake_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["loan_records", "loan_csv_lines", "loan_scores", "loan_changes"]
+TABLES = ["loan_records", "loan_csv_lines", "loan_scores", "loan_changes", "loan_payments"]
 
 
 def data_root() -> str:
