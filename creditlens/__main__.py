@@ -15,13 +15,26 @@ import inspect
 import sys
 import uuid
 
-from creditlens.plans import changes, evaluation, features, lines, modeling, portfolio, quality, reports, risk
+from creditlens.plans import (
+    changes,
+    evaluation,
+    features,
+    file_reports,
+    lines,
+    model_studies,
+    modeling,
+    portfolio,
+    quality,
+    reports,
+    risk,
+    servicing,
+)
 from creditlens.streaming import changes as stream_changes
 from creditlens.streaming import intake as stream_intake
 from creditlens.streaming import lines as stream_lines
 
 _MODULES = [reports, risk, portfolio, quality, features, lines, changes, modeling, evaluation,
-            stream_intake, stream_changes, stream_lines]
+            file_reports, model_studies, servicing, stream_intake, stream_changes, stream_lines]
 
 
 def available_jobs() -> dict:

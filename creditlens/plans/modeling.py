@@ -127,26 +127,48 @@ def random_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_score(labelled_split(spark, data_dir), "random_forest")
 
 
+def encoded_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(training, test) loans with their label and 39-value ``features`` vector."""
+    split = labelled_split(spark, data_dir)
+    train_rows = split.where(F.col("is_train"))
+    indexer = fit_indexer(train_rows)
+    vec = assembler()
+    train, test = (vec.transform(index_categories(rows, indexer)).select("loan_id", LABEL, "features")
+                   for rows in (train_rows, split.where(~F.col("is_train"))))
+    return cut_lineage(train), test
+
+
+def holdout_card(preds: DataFrame, keys: tuple[str, ...] = ("model",)) -> DataFrame:
+    """Confusion counts, precision, recall, F1, accuracy and AUC of scored test loans per key."""
+    keys = list(keys)
+    conf = preds.groupBy(*keys).agg(F.count(F.lit(1)).alias("test_rows"), *M.confusion_aggs())
+    card = conf.select(*keys, "test_rows", "tp", "fp", "fn", "tn", *M.precision_recall_f1(),
+                       ((F.col("tp") + F.col("tn")) / F.col("test_rows")).alias("accuracy"))
+    return card.join(M.roc_auc(preds, keys).select(*keys, "auc"), keys, "left")
+
+
 def default_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train all three classifiers on one split and compare their hold-out metrics.
 
     Test predictions of the three models are unioned and evaluated together:
     one grouped aggregate for the confusion counts and one distributed AUC.
     """
-    split = labelled_split(spark, data_dir)
-    train_rows = split.where(F.col("is_train"))
-    test_rows = split.where(~F.col("is_train"))
-    indexer = fit_indexer(train_rows)
-    vec = assembler()
-    train = cut_lineage(vec.transform(index_categories(train_rows, indexer))
-                        .select("loan_id", LABEL, "features"))
-    test = vec.transform(index_categories(test_rows, indexer)).select("loan_id", LABEL, "features")
-    preds = cut_lineage(compare_models(train, test))
-    conf = preds.groupBy("model").agg(F.count(F.lit(1)).alias("test_rows"), *M.confusion_aggs())
-    card = conf.select("model", "test_rows", "tp", "fp", "fn", "tn", *M.precision_recall_f1(),
-                       ((F.col("tp") + F.col("tn")) / F.col("test_rows")).alias("accuracy"))
-    auc = M.roc_auc(preds).select("model", "auc")
-    return card.join(auc, "model", "left")
+    train, test = encoded_split(spark, data_dir)
+    return holdout_card(cut_lineage(compare_models(train, test)))
+
+
+def publish_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the three classifiers and write their scores of the test loans.
+
+    The scores become ``<out>/loan_scores.parquet``, so the evaluation jobs run on
+    ``<out>`` as their data folder.
+    """
+    out = job_output_dir(spark, "publish_model_scores", out_dir)
+    train, test = encoded_split(spark, data_dir)
+    scores = compare_models(train, test).select(
+        "loan_id", "model", LABEL, "prediction", "probability", "raw_score",
+        F.current_timestamp().alias("scored_at"))
+    return materialize(scores, f"{out}/loan_scores.parquet")
 
 
 def score_new_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
