@@ -156,11 +156,14 @@ def fit(sample: DataFrame) -> ToxicityModel:
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text, label in zip(batch["text"], batch["toxic"], strict=True):
-                found = terms(text)
-                rows.append((voters.votes(text, found), [float(t in found) for t in voters.terms], label))
-            yield pd.DataFrame(rows, columns=["votes", "held", "toxic"])
+            # A row holds a number for each term: few rows at once keep a task small.
+            for start in range(0, len(batch), 200):
+                part, rows = batch.iloc[start:start + 200], []
+                for text, label in zip(part["text"], part["toxic"], strict=True):
+                    found = terms(text)
+                    held = np.fromiter((t in found for t in voters.terms), float, len(voters.terms))
+                    rows.append((voters.votes(text, found), held, label))
+                yield pd.DataFrame(rows, columns=["votes", "held", "toxic"])
 
     seen = stored(sample.mapInPandas(looked_up, "votes array<double>, held array<double>, toxic double"),
                   "toxicity-votes")
