@@ -11,6 +11,7 @@ from creditlens.operators.changes import APPLIED_OPS, apply_changes, last_change
 from creditlens.plans.common import loans
 from creditlens.schema import CHANGE_VALUE_COLUMNS, KEY
 from creditlens.streaming.common import (
+    PartedTable,
     VersionedTable,
     fold_log,
     run_available,
@@ -33,7 +34,7 @@ def hourly_changes_with_watermark(spark: SparkSession, data_dir: str, out_dir: s
     A change is late when it arrives more than a day after it happened.  That is
     decided for each change from its own two times, so files may land in any order.
     Each micro-batch appends its distinct changes to a log; each run folds the new
-    part of the log into a snapshot of distinct changes and counts that.
+    part of the log into a table of distinct changes and counts that.
     """
     out, ck = stream_dirs(spark, "hourly_changes_with_watermark", out_dir, checkpoint_dir)
     log = VersionedTable(spark, f"{out}/change_log")
@@ -44,7 +45,7 @@ def hourly_changes_with_watermark(spark: SparkSession, data_dir: str, out_dir: s
         log.write(_distinct_changes(batch), batch_id)
 
     run_available(stream.writeStream.foreachBatch(commit), ck)
-    changes = fold_log(log, VersionedTable(spark, f"{out}/change_snapshot"), _distinct_changes,
+    changes = fold_log(log, PartedTable(spark, f"{out}/distinct_changes", "change_id"), _distinct_changes,
                        stream.schema)
     on_time = F.col("ingested_at") <= F.col("changed_at") + F.expr(f"INTERVAL {LATENESS}")
     return changes.groupBy(F.window("changed_at", "1 hour").start.alias("window_start")).agg(
@@ -60,13 +61,14 @@ def streaming_change_apply(spark: SparkSession, data_dir: str, out_dir: str | No
     Merge-on-read: each micro-batch keeps, per loan, only its last change in
     that batch and appends those rows as the batch's folder of a change log,
     written once per batch id — so a batch costs what it holds, not what the
-    table holds, and a replayed batch is never applied twice.  The loan
-    table is then resolved from current loans and the whole log with the
-    batch merge: per loan the change with the greatest (changed_at,
-    change_id) wins, repeated change ids count once, deletes remove the
-    loan.  The latest change per loan is kept as a snapshot that each run
-    extends with only the newer log folders.  The resolved table is written
-    as a version of ``<out>/loans`` numbered by the last batch it includes.
+    table holds, and a replayed batch is never applied twice.  Each run folds
+    the new log folders into a table of the last change per loan: the change
+    with the greatest (changed_at, change_id) wins, repeated change ids count
+    once, deletes remove the loan.
+
+    The first run applies these changes to the current loans and writes the
+    result to ``<out>/loans``.  Later runs go on from what is written there and
+    rewrite only the parts that hold a changed loan.
     """
     out, ck = stream_dirs(spark, "streaming_change_apply", out_dir, checkpoint_dir)
     log = VersionedTable(spark, f"{out}/change_log")
@@ -78,11 +80,17 @@ def streaming_change_apply(spark: SparkSession, data_dir: str, out_dir: str | No
         log.write(last_changes(batch), batch_id)
 
     run_available(relevant.writeStream.foreachBatch(commit), ck)
-    latest = fold_log(log, VersionedTable(spark, f"{out}/change_snapshot"), last_changes,
-                      relevant.schema)
-    base = loans(spark, data_dir, CHANGE_VALUE_COLUMNS)
-    table = VersionedTable(spark, f"{out}/loans")
-    return table.write(apply_changes(base, latest, CHANGE_VALUE_COLUMNS), log.latest_version())
+    last = fold_log(log, PartedTable(spark, f"{out}/last_changes", KEY), last_changes, relevant.schema)
+    table = PartedTable(spark, f"{out}/loans", KEY)
+    applied = apply_changes(loans(spark, data_dir, CHANGE_VALUE_COLUMNS), last, CHANGE_VALUE_COLUMNS)
+    done, newest = table.latest_version(), log.latest_version()
+    if done < 0:
+        table.write(applied, newest)
+    elif newest > done:
+        changed = table.parts_of(log.read_all(after=done))
+        table.write(apply_changes(table.read(applied.schema, changed), table.among(last, changed),
+                                  CHANGE_VALUE_COLUMNS), newest, changed)
+    return table.read(applied.schema)
 
 
 HOURLY_CHANGES_WITH_WATERMARK_SQL = """WITH d AS (SELECT DISTINCT ON (change_id) * FROM loan_changes),

@@ -10,9 +10,9 @@ twice and nothing already written has to be removed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,29 +76,25 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[tuple[int, str]]:
+    def _versions(self, after: int | None = None) -> Iterator[tuple[int, str]]:
+        """Committed versions newer than ``after``, newest first; folders are checked one by one."""
         fs, p = _fs(self.spark, self.root)
         if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if not name.startswith("v="):
-                continue
-            marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append((int(name[2:].rsplit("-", 1)[0]), status.getPath().toString()))
-        return sorted(found)
+            return
+        found = [(int(name[2:].rsplit("-", 1)[0]), status.getPath().toString())
+                 for status in fs.listStatus(p) if (name := status.getPath().getName()).startswith("v=")]
+        for version, path in sorted(found, reverse=True):
+            if after is not None and version <= after:
+                return
+            if fs.exists(_fs(self.spark, f"{path}/_SUCCESS")[1]):
+                yield version, path
 
     def latest_version(self) -> int:
         """Newest committed version number, -1 when there is none."""
-        versions = self._versions()
-        return versions[-1][0] if versions else -1
+        return next((version for version, _ in self._versions()), -1)
 
     def latest_path(self, before: int | None = None) -> str | None:
-        versions = [v for v in self._versions() if before is None or v[0] < before]
-        return versions[-1][1] if versions else None
+        return next((path for version, path in self._versions() if before is None or version < before), None)
 
     def read(self, before: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
         path = self.latest_path(before)
@@ -117,14 +113,68 @@ class VersionedTable:
     def read_all(self, schema: T.StructType | None = None, after: int | None = None) -> DataFrame | None:
         """Union of committed versions (newer than ``after``), one folder per version."""
         chosen: dict[int, str] = {}
-        for version, path in self._versions():
-            if after is None or version > after:
-                chosen.setdefault(version, path)
+        for version, path in self._versions(after):
+            chosen.setdefault(version, path)
         if not chosen:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*chosen.values())
 
 
+class PartedTable:
+    """A table cut into parts by a hash of its key, of which a version writes only those it changes.
+
+    A small list of the folder of each part is written last and commits the version.
+    A new table gets as many parts as the session has shuffle partitions, so the tasks
+    of an aggregation by the key write one part each; it keeps that number.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+        self.live = VersionedTable(spark, f"{self.root}/live")
+
+    def latest_version(self) -> int:
+        """Newest committed version number, -1 when there is none."""
+        return self.live.latest_version()
+
+    def _folders(self) -> tuple[int, dict[int, str]]:
+        """Number of parts, and the folder of each part that has rows."""
+        listed = self.live.read()
+        rows = [] if listed is None else listed.collect()
+        parts = rows[0]["parts"] if rows else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return parts, {r["part"]: r["path"] for r in rows}
+
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(parts))
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """Parts that the keys of ``rows`` belong to."""
+        return {r[0] for r in rows.select(self._part(self._folders()[0])).distinct().collect()}
+
+    def among(self, rows: DataFrame, parts: Collection[int]) -> DataFrame:
+        """Those of ``rows`` whose keys belong to ``parts``."""
+        return rows.where(self._part(self._folders()[0]).isin(*parts))
+
+    def read(self, schema: T.StructType, only: Collection[int] | None = None) -> DataFrame:
+        """Current rows, of all parts or ``only`` some."""
+        paths = [path for part, path in self._folders()[1].items() if only is None or part in only]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write(self, df: DataFrame, version: int, changed: Collection[int] | None = None) -> None:
+        """Replace the ``changed`` parts (or all) by ``df``, which holds all their rows."""
+        parts, folders = self._folders()
+        kept = {} if changed is None else {k: v for k, v in folders.items() if k not in changed}
+        folder = f"{self.root}/parts/v={version:012d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("part", self._part(parts)).write.partitionBy("part").parquet(folder)
+        fs, p = _fs(self.spark, folder)
+        written = {int(status.getPath().getName()[5:]): status.getPath().toString()
+                   for status in fs.listStatus(p) if status.isDirectory()}
+        rows = [(part, parts, path) for part, path in sorted((kept | written).items())]
+        self.live.write(self.spark.createDataFrame(rows, "part INT, parts INT, path STRING").coalesce(1),
+                        version)
+
+
 def upsert(prev: DataFrame, updates: DataFrame, keys: Sequence[str],
            keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Rows of ``prev`` whose keys are not in ``updates``, plus ``updates`` (filtered by ``keep``)."""
@@ -134,18 +184,17 @@ def upsert(prev: DataFrame, updates: DataFrame, keys: Sequence[str],
     return untouched.unionByName(new_rows.select(*prev.columns))
 
 
-def fold_log(log: VersionedTable, snapshots: VersionedTable, reduce, schema: T.StructType) -> DataFrame:
-    """Fold a log into its latest snapshot: ``reduce(snapshot ∪ newer log versions)``.
+def fold_log(log: VersionedTable, table: PartedTable, reduce: Callable[[DataFrame], DataFrame],
+             schema: T.StructType) -> DataFrame:
+    """Fold the new versions of a log into a table: ``reduce(table and new versions)``.
 
-    ``reduce`` must be associative and idempotent (a latest-per-key pick is),
-    so folding only the versions newer than the snapshot equals reducing the
-    whole log.  The new snapshot is written as the newest log version it
-    covers; nothing is removed, and older versions simply stop being read.
+    ``reduce`` picks rows within each key and must be associative and idempotent (a
+    latest-per-key pick is), so this equals reducing the whole log.  Only parts of the
+    table that the new versions touch are read and written; nothing is removed.
     """
-    done = snapshots.latest_version()
-    last = log.latest_version()
-    current = snapshots.read(schema=schema)
-    if last <= done:
-        return current
-    folded = reduce(current.unionByName(log.read_all(schema=schema, after=done)))
-    return snapshots.write(folded, last)
+    done, last = table.latest_version(), log.latest_version()
+    if last > done:
+        new = log.read_all(after=done)
+        changed = table.parts_of(new)
+        table.write(reduce(table.read(schema, changed).unionByName(new)), last, changed)
+    return table.read(schema)

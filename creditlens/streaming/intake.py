@@ -2,7 +2,7 @@
 once (by its earliest delivery), and daily intake volumes.
 
 Each micro-batch appends the earliest delivery it holds of each loan to a log.
-The log is folded into a snapshot with one row per loan, from which the counts
+The log is folded into a table with one row per loan, from which the counts
 are taken, so a late delivery that turns out to be earlier corrects them.  A
 restart from the saved progress neither loses nor repeats a batch.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from creditlens.operators.aggregates import count_by, histogram, share_by
 from creditlens.operators.dedup import earliest_deliveries
 from creditlens.streaming.common import (
+    PartedTable,
     VersionedTable,
     fold_log,
     run_available,
@@ -35,7 +36,7 @@ def _first_deliveries(spark: SparkSession, data_dir: str, column: str, out: str,
         log.write(earliest_deliveries(batch), batch_id)
 
     run_available(stream.writeStream.foreachBatch(commit), checkpoint)
-    return fold_log(log, VersionedTable(spark, f"{out}/delivery_snapshot"), earliest_deliveries,
+    return fold_log(log, PartedTable(spark, f"{out}/first_deliveries", "loan_id"), earliest_deliveries,
                     stream.schema)
 
 

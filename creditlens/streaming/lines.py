@@ -4,6 +4,9 @@ scoring of each new loan as it lands.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from creditlens.schema import LABEL, LOAN_COLUMNS
 from creditlens.sources.csv_lines import bad_lines, good_lines, parse_loan_lines
 from creditlens.sources.tables import cut_lineage
 from creditlens.streaming.common import (
+    PartedTable,
     VersionedTable,
     fold_log,
     run_available,
@@ -39,8 +43,8 @@ def incremental_loan_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     applies a line twice.  The loan table keeps, per loan, the good line
     with the greatest (file_name, line_no).  It is resolved from the log
     (merge-on-read, so a batch never rewrites the table): each run folds only
-    the log folders newer than the last written table version into a new
-    version of ``<out>/loans`` (which keeps ``file_name`` and ``line_no``).
+    the new log folders into ``<out>/loans`` (which keeps ``file_name`` and
+    ``line_no``) and rewrites only the parts that hold one of their loans.
     """
     out, ck = stream_dirs(spark, "incremental_loan_ingest", out_dir, checkpoint_dir)
     classified = VersionedTable(spark, f"{out}/classified")
@@ -56,8 +60,27 @@ def incremental_loan_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     run_available(stream.writeStream.foreachBatch(commit), ck)
     empty = good_lines(parse_loan_lines(spark.createDataFrame(
         [], "file_name STRING, line_no INT, value STRING")))
-    snapshot = fold_log(log, VersionedTable(spark, f"{out}/loans"), _newest_line, empty.schema)
-    return snapshot.select(*LOAN_COLUMNS)
+    table = fold_log(log, PartedTable(spark, f"{out}/loans", "loan_id"), _newest_line, empty.schema)
+    return table.select(*LOAN_COLUMNS)
+
+
+def _scoring_model(spark: SparkSession, data_dir: str, root: str) -> tuple[Transformer, Transformer]:
+    """Category indexer and logistic model saved under ``root``; fitted and saved there at first.
+
+    They are fitted on all labelled current loans.  Where they were saved is noted
+    last, so a fit that was cut off is never loaded.
+    """
+    saved = VersionedTable(spark, root)
+    noted = saved.read()
+    if noted is None:
+        train = cut_lineage(prepared_loans(spark, data_dir).where(F.col(LABEL).isin(0, 1)))
+        indexer = fit_indexer(train)
+        model = MODELS["logistic_regression"]().fit(assembler().transform(index_categories(train, indexer)))
+        folder = f"{root}/fitted-{uuid.uuid4().hex[:8]}"
+        PipelineModel([indexer, model]).save(folder)
+        noted = saved.write(spark.createDataFrame([(folder,)], "path STRING").coalesce(1), 0)
+    indexer, model = PipelineModel.load(noted.first()["path"]).stages
+    return indexer, model
 
 
 def streaming_default_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -65,19 +88,16 @@ def streaming_default_scoring(spark: SparkSession, data_dir: str, out_dir: str |
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Score each newly landed loan line for default risk as it arrives.
 
-    A logistic model is fitted in batch on all labelled current loans; the
-    fitted indexer, assembler and model are stateless transformers applied to
-    each micro-batch.  Every batch's lines are parsed once into a written
+    A logistic model is fitted in batch on all labelled current loans when the
+    job first starts and saved in ``<out>/model``; a restart loads it, so all
+    scores come from the same model.  Every batch's lines are parsed once into a written
     table, bad lines are quarantined, and the scores of the good lines
     (``file_name, line_no, loan_id, probability, prediction``) are appended
     as that batch's folder of the scores log, written once per batch id.
     """
     out, ck = stream_dirs(spark, "streaming_default_scoring", out_dir, checkpoint_dir)
-    train = cut_lineage(prepared_loans(spark, data_dir).where(F.col(LABEL).isin(0, 1)))
-    indexer = fit_indexer(train)
+    indexer, fitted = _scoring_model(spark, data_dir, f"{out}/model")
     vec = assembler()
-    fitted = MODELS["logistic_regression"]().fit(vec.transform(index_categories(train, indexer)))
-
     classified = VersionedTable(spark, f"{out}/classified")
     quarantine = VersionedTable(spark, f"{out}/quarantine")
     log = VersionedTable(spark, f"{out}/scores")

@@ -12,6 +12,7 @@ from creditlens.plans.lines import parsed_lines
 from creditlens.streaming import changes as SC
 from creditlens.streaming import intake as SI
 from creditlens.streaming import lines as SL
+from creditlens.streaming.common import PartedTable
 
 SQL_CASES = [
     (SI.streaming_industry_counts, SI.STREAMING_INDUSTRY_COUNTS_SQL),
@@ -59,9 +60,12 @@ def _split_table(spark, src, dst, name, parts, order):
 
 @pytest.mark.parametrize("job,sql,table,order", [
     (SI.streaming_industry_counts, SI.STREAMING_INDUSTRY_COUNTS_SQL, "loan_records", "loan_id"),
+    (SI.streaming_amount_histogram, SI.STREAMING_AMOUNT_HISTOGRAM_SQL, "loan_records", "total_loan"),
+    (SI.streaming_employer_shares, SI.STREAMING_EMPLOYER_SHARES_SQL, "loan_records", "user_id"),
+    (SI.daily_intake_counts, SI.DAILY_INTAKE_COUNTS_SQL, "loan_records", "user_id"),
     (SC.hourly_changes_with_watermark, SC.HOURLY_CHANGES_WITH_WATERMARK_SQL, "loan_changes",
      "loan_id"),
-], ids=["industry", "hourly"])
+], ids=["industry", "amount", "employer", "daily", "hourly"])
 def test_resume_after_stop(spark, sf001, tmp_path, job, sql, table, order):
     # Rows split by loan id arrive in no particular time order.
     full = tmp_path / "full"
@@ -115,4 +119,56 @@ def test_ingest_resumes_and_folds_only_new_batches(spark, sf001, tmp_path):
     want = SL.newest_good_lines(parsed_lines(spark, sf001))
     assert_same_rows(rows_of_spark(resumed), rows_of_spark(want))
     # Two runs, two folded versions of the loan table.
-    assert len([d for d in os.listdir(f"{out}/loans") if d.startswith("v=")]) == 2
+    assert len([d for d in os.listdir(f"{out}/loans/live") if d.startswith("v=")]) == 2
+
+
+def _part_folders(root):
+    return {f"{version}/{part}" for version in os.listdir(f"{root}/parts")
+            for part in os.listdir(f"{root}/parts/{version}") if part.startswith("part=")}
+
+
+def test_change_apply_rewrites_only_touched_parts(spark, sf001, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    (landing / "loan_changes.parquet").mkdir(parents=True)
+    shutil.copy(f"{sf001}/loan_records.parquet", landing / "loan_records.parquet")
+    changes = spark.read.parquet(f"{sf001}/loan_changes.parquet")
+    loan = changes.agg({"loan_id": "min"}).first()[0]
+    for number, rows in enumerate([changes.where(f"loan_id <> {loan}"), changes.where(f"loan_id = {loan}")]):
+        rows.coalesce(1).write.parquet(str(tmp_path / str(number)))
+        name = next(f for f in os.listdir(tmp_path / str(number)) if f.startswith("part-"))
+        shutil.copy(tmp_path / str(number) / name, landing / "loan_changes.parquet" / name)
+        before = _part_folders(f"{out}/loans") if number else set()
+        got = SC.streaming_change_apply(spark, str(landing), out_dir=out)
+    check_against_sql(got, sf001, Ch.MERGE_LOAN_CHANGES_SQL)
+    assert len(before) == 8
+    assert len(_part_folders(f"{out}/loans") - before) <= 1
+
+
+def test_parted_table_forgets_emptied_parts_and_keeps_its_number(spark, tmp_path):
+    table = PartedTable(spark, str(tmp_path / "table"), "k")
+    rows = spark.range(100).withColumnRenamed("id", "k")
+    assert table.read(rows.schema).count() == 0 and table.latest_version() == -1
+    table.write(rows, 0)
+    gone = table.parts_of(rows.where("k = 7"))
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        left = rows.exceptAll(table.among(rows, gone))
+        table.write(rows.where("false"), 1, gone)
+        assert_same_rows(rows_of_spark(table.read(rows.schema)), rows_of_spark(left))
+        assert 0 < left.count() < 100 and table.latest_version() == 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_scoring_resumes_with_the_same_model(spark, sf0001, tmp_path):
+    full, landing, out = tmp_path / "full", tmp_path / "landing", str(tmp_path / "out")
+    files = _split_table(spark, sf0001, str(full), "loan_csv_lines", 2, "line_id")
+    (landing / "loan_csv_lines.parquet").mkdir(parents=True)
+    shutil.copy(f"{sf0001}/loan_records.parquet", landing / "loan_records.parquet")
+    runs = []
+    for f in files:
+        os.link(full / "loan_csv_lines.parquet" / f, landing / "loan_csv_lines.parquet" / f)
+        runs.append(rows_of_spark(SL.streaming_default_scoring(spark, str(landing), out_dir=out)))
+    assert len([d for d in os.listdir(f"{out}/model") if d.startswith("fitted-")]) == 1
+    assert 0 < len(runs[0]) < len(runs[1]) and set(runs[0]) <= set(runs[1])
+    assert len(runs[1]) == parsed_lines(spark, sf0001).where("kind = 'good'").count()
