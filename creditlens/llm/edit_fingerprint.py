@@ -5,19 +5,21 @@ on, by a random choice that depends on the step and the character only.  All tex
 share the choices, so two texts mostly walk in step again soon after an insertion or
 a deletion: edits become differences between what the walks see at the same steps.
 A fingerprint keeps what the walk sees at sampled steps, as a hex digit each.
-Near duplicates are found by bands of sampled digits and verified by likeness.
+Near duplicates are found by bands of digits from the whole walk and verified by likeness.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditlens.llm.common import stored
 from creditlens.sources.tables import read_table
 
 #: Sampled steps: all of the first so many, then as many of each next doubling of steps.
@@ -30,8 +32,11 @@ KINDS = 64
 #: Characters that are walked at once.
 BLOCK = 8 << 20
 NONE = 255
-#: Bands of so many digits find candidates; from this likeness on they count as near.
-BANDS, BAND_DIGITS, NEAR = 24, 6, 0.8
+#: Bands of so many digits find candidates; from this likeness on they count as near.  A pair
+#: at that likeness escapes all bands with a probability below 2e-5.
+BANDS, BAND_DIGITS, NEAR = 96, 10, 0.8
+#: Fingerprints of a band beyond which it is compared in blocks, each pair of blocks in a task.
+BAND_BLOCK = 4096
 
 _rng = np.random.default_rng(20)
 _MOVES = np.zeros((PERIOD, KINDS + 1), np.uint8)
@@ -42,17 +47,34 @@ _STEPS = np.concatenate([np.arange(SAMPLES), *(
 #: Steps that each sample stands for.
 _WEIGHTS = np.concatenate([np.ones(SAMPLES), *(np.full(SAMPLES, 2.0**k) for k in range(DOUBLINGS))])
 _BAND_RNG = np.random.default_rng(21)
-_BANDS = _BAND_RNG.integers(0, 2 * SAMPLES, (BANDS, BAND_DIGITS))
+
+
+def _shortest_waits() -> np.ndarray:
+    """For each length of a fingerprint, the samples that its bands take.
+
+    Samples wait for a random time, shorter by their weight, and the shortest wait is
+    taken.  So two fingerprints take the same sample and see the same there with a chance
+    equal to their likeness, also if their lengths differ.
+    """
+    waits = _BAND_RNG.exponential(size=(len(_WEIGHTS), BANDS * BAND_DIGITS)) / _WEIGHTS[:, None]
+    shortest = waits == np.minimum.accumulate(waits)
+    return np.maximum.accumulate(np.where(shortest, np.arange(len(waits))[:, None], 0)).astype(np.int16)
+
+
+_TAKEN = _shortest_waits()
+_BAND_FACTORS = _BAND_RNG.integers(0, 1 << 63, BANDS * BAND_DIGITS, np.uint64) | np.uint64(1)
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
 def _kinds(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Kinds of all characters, with an end after each text, and where each text starts."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    points = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    kinds = ((points * np.uint32(2654435761)) >> np.uint32(26)).astype(np.uint8)
     starts = np.cumsum(lengths + 1) - lengths - 1
-    kinds[starts + lengths] = KINDS
+    kinds = np.full(lengths.sum() + len(texts), KINDS, np.uint8)
+    # Text by text, so that only one is held with four bytes a character.
+    for text, start in zip(texts, starts.tolist(), strict=True):
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        kinds[start:start + len(points)] = (points * np.uint32(2654435761)) >> np.uint32(26)
     return kinds, starts
 
 
@@ -94,22 +116,48 @@ def as_text(digits: np.ndarray) -> str:
 
 def from_text(texts: Sequence[str]) -> np.ndarray:
     """Fingerprints from their hex digits."""
-    out = np.full((len(texts), max(map(len, texts), default=0)), NONE, np.uint8)
-    for row, text in zip(out, texts, strict=True):
-        row[:len(text)] = [int(c, 16) for c in text]
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    out = np.full((len(texts), lengths.max(initial=0)), NONE, np.uint8)
+    letters = np.frombuffer("".join(texts).encode(), np.uint8)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = np.where(letters < 97, letters - 48, letters - 87)
     return out
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """Each document beside the text of the next one, by ascending id; the first follows the last.
+def bands(digits: np.ndarray) -> np.ndarray:
+    """A row of band numbers for each fingerprint, none of which may be empty."""
+    taken = _TAKEN[(digits != NONE).sum(axis=1) - 1].astype(np.int64)
+    seen = (taken * 16 + np.take_along_axis(digits, taken, axis=1)).astype(np.uint64) * _BAND_FACTORS
+    return (seen.reshape(len(digits), BANDS, BAND_DIGITS).sum(axis=2, dtype=np.uint64)
+            + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
-    Returns ``doc_id``, ``text`` and ``next_text``, null texts as empty.  Documents
-    without an id come first, and documents of one id follow in the order of their
-    texts.  The texts are dealt out once, by ranges of ids; the first document of a
-    range goes to the range before it as well.
+
+def _paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each document of a range beside the text of the next one."""
+    waiting, known = None, (None, None)
+    for batch in batches:
+        rows = []
+        columns = (batch[c].astype("Int64").astype(object) for c in ("doc_id", "near_id"))
+        for doc_id, near_id, text, after in zip(*columns, batch["text"], batch["after"], strict=True):
+            if text is None:
+                known = doc_id, near_id
+                continue
+            if waiting is not None:
+                rows.append((*waiting, text))
+            waiting = None if after else (
+                doc_id, None if doc_id is pd.NA or doc_id != known[0] else known[1], text)
+        yield (pd.DataFrame(rows, columns=["doc_id", "near_id", "text", "next_text"])
+               .astype({"doc_id": "Int64", "near_id": "Int64"})[["doc_id", "text", "next_text", "near_id"]])
+
+
+def _in_ranges(docs: DataFrame, near: DataFrame | None = None) -> DataFrame:
+    """Documents dealt out once, by ranges of ids, in the order in which ``_paired`` reads them.
+
+    The first document of a range goes to the range before it as well.  ``near`` may have
+    a ``near_id`` for some ids; its rows travel with the texts, which need no other join.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                       F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("place"))
+                       F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("place"),
+                       F.lit(None).cast("long").alias("near_id"))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / ranges for i in range(ranges)]
     # The ends of quantiles are ids that occur, so each is the first of its range.
@@ -123,20 +171,24 @@ def with_next(docs: DataFrame) -> DataFrame:
         return pd.Series([[(r, 0), ((r - 1) % len(starts), 1)] if f else [(r, 0)]
                           for r, f in zip(own.tolist(), first.tolist(), strict=True)], dtype=object)
 
-    def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting = None
-        for batch in batches:
-            rows = []
-            for doc_id, text, after in zip(batch["doc_id"], batch["text"], batch["after"], strict=True):
-                if waiting is not None:
-                    rows.append((*waiting, text))
-                waiting = None if after else (doc_id, text)
-            yield pd.DataFrame(rows, columns=["doc_id", "text", "next_text"]).astype({"doc_id": "Int64"})
-
+    if near is not None:
+        docs = docs.union(near.select("doc_id", F.lit(None).cast("string"),
+                                      F.col("doc_id").cast("long"), F.col("near_id").cast("long")))
+    # A null text sorts first, so an id's near duplicate is known before its documents come.
     return (docs.select("*", F.explode(dealt("place")).alias("to")).select("*", "to.*").drop("to")
             .repartitionById(len(starts), "range")
-            .sortWithinPartitions("after", "place", "text").select("doc_id", "text", "after")
-            .mapInPandas(paired, "doc_id long, text string, next_text string"))
+            .sortWithinPartitions("after", "place", "text").select("doc_id", "near_id", "text", "after"))
+
+
+def with_next(docs: DataFrame) -> DataFrame:
+    """Each document beside the text of the next one, by ascending id; the first follows the last.
+
+    Returns ``doc_id``, ``text`` and ``next_text``, null texts as empty.  Documents
+    without an id come first, and documents of one id follow in the order of their
+    texts.
+    """
+    return (_in_ranges(docs).mapInPandas(_paired, "doc_id long, text string, next_text string, near_id long")
+            .drop("near_id"))
 
 
 def edited(text: str, following: str) -> str:
@@ -169,14 +221,8 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "fingerprint": list(map(as_text, found[:n])),
                 "edited_fingerprint": list(map(as_text, found[n:2 * n])),
                 "near_edited": likeness(found[:n], found[n:2 * n]),
-                "near_next": likeness(found[:n], following)})
-
-
-def edit_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alike each document's fingerprint is to its own edited text's and to the next document's."""
-    return with_next(read_table(spark, data_dir, "documents")).mapInPandas(
-        _compared, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-        "edited_fingerprint string, near_edited double, near_next double")
+                "near_next": likeness(found[:n], following),
+                "near_id": part["near_id"].astype("Int64")})
 
 
 def fingerprinted(docs: DataFrame) -> DataFrame:
@@ -190,28 +236,113 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", found("text").alias("fingerprint"))
 
 
+def _smallest_near(rows: list[tuple], near: float) -> Iterator[tuple[str, int, float]]:
+    """For fingerprints of a block, or of the second of two, the smallest id before theirs that is near.
+
+    ``rows`` has whether it is of the second block, the id and the fingerprint.
+    """
+    rows = sorted(rows, key=lambda r: r[1])
+    second, ids = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    digits = from_text([r[2] for r in rows])
+    open_, two = np.arange(len(rows)), second.any() and not second.all()
+    for at in range(len(rows)):
+        open_ = open_[ids[open_] > ids[at]]
+        if not len(open_):
+            return
+        others = open_[second[open_] != second[at]] if two else open_
+        alike = likeness(np.broadcast_to(digits[at], (len(others), digits.shape[1])), digits[others])
+        found = others[alike >= near]
+        for other, value in zip(found, alike[alike >= near], strict=True):
+            yield rows[other][2], int(ids[at]), float(value)
+        if len(found):
+            open_ = np.setdiff1d(open_, found, assume_unique=True)
+
+
 def near_duplicates(prints: DataFrame, near: float = NEAR) -> DataFrame:
-    """For each document that has one, the smallest near duplicate that a band shows.
+    """For each document that has one, the smallest near duplicate with a smaller id.
 
-    ``prints`` has ``doc_id`` and ``fingerprint``.  Bands sample digits of the first
-    walk steps; each document is compared with the smallest id in each of its bands,
-    so the work grows with the number of documents and not with the size of groups.
+    ``prints`` has ``doc_id`` and ``fingerprint``.  All distinct fingerprints that share
+    a band are compared, so a document is found by any near duplicate before it and not
+    only by the first of a group.  Rows that repeat an id count as one document; rows
+    without an id and empty texts have no near duplicates.
     Returns ``doc_id``, ``near_id`` and ``likeness``.
     """
-    prints = prints.where("doc_id is not null and fingerprint != ''")
-    bands = F.array(*[F.xxhash64(F.lit(n), *[F.substring("fingerprint", int(at) + 1, 1) for at in band])
-                      for n, band in enumerate(_BANDS)])
-    placed = prints.select("doc_id", F.explode(bands).alias("band"))
-    firsts = placed.groupBy("band").agg(F.min("doc_id").alias("near_id"))
-    pairs = placed.join(firsts, "band").where("near_id < doc_id").select("doc_id", "near_id").distinct()
-    other = prints.select(F.col("doc_id").alias("near_id"), F.col("fingerprint").alias("near_print"))
-
-    @F.pandas_udf("double")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        both = from_text([*a, *b])
-        return pd.Series(likeness(both[:len(a)], both[len(a):]))
-
-    return (pairs.join(prints, "doc_id").join(other, "near_id")
-            .select("doc_id", "near_id", alike("fingerprint", "near_print").alias("likeness"))
-            .where(F.col("likeness") >= near).groupBy("doc_id")
-            .agg(F.min(F.struct("near_id", "likeness")).alias("best")).select("doc_id", "best.*"))
+    named = stored(prints.where("doc_id is not null and fingerprint != ''")
+                   .select(F.col("doc_id").cast("long"), "fingerprint"), "edit-prints")
+    # Equal fingerprints are one node, named by a hash.
+    nodes = stored(named.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+                   .withColumn("node", F.xxhash64("fingerprint")), "edit-nodes")
+
+    @F.pandas_udf("array<long>")
+    def banded(texts: pd.Series) -> pd.Series:
+        return pd.Series([row for at in range(0, len(texts), 256)
+                          for row in bands(from_text(texts.iloc[at:at + 256].tolist()))], dtype=object)
+
+    band = Window.partitionBy("band")
+    # Bands that gather the same nodes are one group.
+    groups = (nodes.select("node", F.explode(banded("fingerprint")).alias("band"))
+              .select("node", F.count(F.lit(1)).over(band).alias("size"),
+                      F.bit_xor("node").over(band).alias("group"))
+              .where("size > 1").distinct())
+    parts = F.ceil(F.col("size") / BAND_BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    key = ["group", "size", "low", "high"]
+    placed = (groups.withColumn("parts", parts).withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("node", "group", "size", F.least("own", "other").alias("low"),
+                      F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("second"))
+              .join(nodes.select("node", "first", "fingerprint"), "node"))
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, rows = None, []
+        columns = ["fingerprint", "near_id", "likeness"]
+        for batch in batches:
+            found = []
+            for *name, second, first, text in zip(*(batch[c] for c in [*key, "second", "first", "fingerprint"]),
+                                                  strict=True):
+                if name != group:
+                    found.extend(_smallest_near(rows, near))
+                    group, rows = name, []
+                rows.append((second, first, text))
+            yield pd.DataFrame(found, columns=columns).astype({"near_id": "int64", "likeness": "float64"})
+        yield (pd.DataFrame(list(_smallest_near(rows, near)), columns=columns)
+               .astype({"near_id": "int64", "likeness": "float64"}))
+
+    best = F.min(F.struct("near_id", "likeness")).alias("best")
+    links = (placed.repartition(*key).sortWithinPartitions(*key)
+             .mapInPandas(compared, "fingerprint string, near_id long, likeness double")
+             .groupBy("fingerprint").agg(best))
+    same = F.struct(F.col("first").alias("near_id"), F.lit(1.0).alias("likeness"))
+    known = (nodes.join(links, "fingerprint", "left").where("n > 1 or best is not null")
+             .select("fingerprint", F.coalesce("best", same).alias("best")))
+    return (named.join(known, "fingerprint").select("doc_id", "best.*").where("near_id < doc_id")
+            .groupBy("doc_id").agg(best).select("doc_id", "best.*"))
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query within as soon as it ends."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def edit_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike each document's fingerprint is to its own edited text's and to the next document's.
+
+    ``near_id`` is the smallest near duplicate with a smaller id, or null.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    with _shuffles_freed(spark):
+        near = stored(near_duplicates(fingerprinted(docs)), "edit-near")
+    # Paired and compared in one process, so that texts are held once.
+    return _in_ranges(docs, near).mapInPandas(
+        lambda batches: _compared(_paired(batches)), "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+        "edited_fingerprint string, near_edited double, near_next double, near_id long")
