@@ -2,7 +2,7 @@
 
 Each stage reads what the one before it wrote: toxic documents go, one document of
 each group of near duplicates stays, contaminated documents go, sources are mixed to
-target weights in training order, and the mix is cut into shards.
+target weights in training order, and the mix is cut into shards that keep this order.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlens.llm.decontamination import decontaminated
 from creditlens.llm.mixing import mixed_documents
-from creditlens.llm.sharding import sharded_documents
+from creditlens.llm.sharding import sharded_documents, written_order
 from creditlens.llm.shingle_join import without_near_duplicates
 from creditlens.llm.toxicity import usable_for_fitting, without_toxic
 from creditlens.sources.tables import job_output_dir, read_table
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every document of the mix a shard and a slot."""
-    return sharded_documents(docs)
+    """Give every document of the mix a shard and a slot; slots follow the training order."""
+    return sharded_documents(docs, order=written_order(docs))
 
 
 STAGES = [

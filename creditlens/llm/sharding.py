@@ -57,8 +57,19 @@ def minimax_cuts(sizes: Sequence[int], shards: int) -> list[int]:
     return _cuts(sizes, low, shards)
 
 
+def written_order(docs: DataFrame) -> tuple[Column, Column]:
+    """Order in which Spark wrote the rows of a table that is read from its files.
+
+    Returns the number of the task that wrote a row, and what orders that task's rows.
+    """
+    file = docs.metadataColumn("_metadata")
+    name = file["file_name"]
+    task = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int")
+    return F.coalesce(task, F.lit(-1)), F.struct(F.length(name), name, file["row_index"])
+
+
 def shard(docs: DataFrame, keep: Sequence[str] | None = None, shards: int = SHARDS,
-          groups: int = GROUPS) -> DataFrame:
+          groups: int = GROUPS, order: tuple[Column, Column] | None = None) -> DataFrame:
     """Give each document a shard and a place in it.
 
     Returns a row per row of ``docs``: ``row`` (the input columns named in
@@ -69,14 +80,18 @@ def shard(docs: DataFrame, keep: Sequence[str] | None = None, shards: int = SHAR
     text's copies outweigh a fair share, their shard is that much larger, and
     trailing shards may stay empty.  Repeated rows get slots of their own.  An
     empty table gives an empty result.
+
+    ``order`` may give the order of slots within each shard: an integer that parts the
+    rows into stretches, and what orders the rows of a stretch.  Without it, equal
+    texts stand together.
     """
+    part, place = order or (F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"), F.col("doc_id"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
     placed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
         size.alias("size"), F.pmod(F.xxhash64("text"), F.lit(groups)).cast("int").alias("group"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part"),
-        F.col("doc_id").alias("order"))
-    # At most groups * PARTS rows, whatever the number of documents.
+        part.alias("part"), place.alias("order"))
+    # At most groups * PARTS rows, whatever the number of documents, or groups * stretches.
     parts = stored(placed.groupBy("group", "part").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("size").alias("bytes")), "shard-parts")
     sizes = parts.groupBy("group").agg(F.sum("bytes").alias("bytes")).orderBy("group").collect()
@@ -85,6 +100,16 @@ def shard(docs: DataFrame, keep: Sequence[str] | None = None, shards: int = SHAR
     def shard_of(group: Column) -> Column:
         return sum((F.when(group >= at, 1).otherwise(0) for at in starts[1:]), F.lit(0)).cast("int")
 
+    if order:
+        line = Window.partitionBy("shard").orderBy("part")
+        offsets = (parts.groupBy(shard_of(F.col("group")).alias("shard"), "part").agg(F.sum("rows").alias("rows"))
+                   .select("shard", "part", (F.sum("rows").over(line) - F.col("rows")).alias("before")))
+        within = Window.partitionBy("shard", "part").orderBy("order")
+        return (placed.withColumn("shard", shard_of(F.col("group")))
+                .withColumn("number", F.row_number().over(within) - 1)
+                .join(F.broadcast(offsets), ["shard", "part"])
+                .select("row", "size", "shard", (F.col("before") + F.col("number")).alias("slot")))
+
     line = Window.partitionBy("shard").orderBy("group", "part")
     offsets = (parts.withColumn("shard", shard_of(F.col("group")))
                .select("group", "part", "shard",
