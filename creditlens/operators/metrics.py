@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.operators.scan import OrderKey, ordered_scan
+from creditlens.sources.tables import cut_lineage
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -89,6 +90,58 @@ def roc_auc(df: DataFrame, keys: Sequence[str] = ("model",), label: str = "is_de
     return auc_from_counts(score_counts(df, keys, label, score), keys, score, num_partitions)
 
 
+def auc_intervals(scores: DataFrame, model: str = "model", key: str = "loan_id", label: str = "is_default",
+                  score: str = "probability") -> DataFrame:
+    """Confidence intervals (95%) for each model's ROC AUC and for the difference of each two.
+
+    ``scores`` has one row per model and ``key`` with a 0/1 label and a score.  DeLong's method:
+    every positive is placed among the negatives (the share of them with a lower score,
+    ties half) and every negative among the positives.  The spread of these places gives
+    the error of the AUC.  Two models are compared on the rows that both scored with one
+    label; the spread of the differences then takes into account that they agree on
+    many rows.
+
+    Returns ``model``, ``other_model`` (NULL for a single one), ``loans``, ``estimate``, ``std_error``,
+    ``lower`` and ``upper``.  The estimate is NULL without positives or negatives, the rest also with
+    only one of either.
+    """
+    rows = cut_lineage(scores.where(F.col(label).isin(0, 1) & ~F.isnan(score)).select(
+        F.col(model).alias("model"), F.col(key).alias("key"), (F.col(label) == 1).alias("y"), F.col(score).alias("score")))
+    names = rows.agg(F.array_sort(F.collect_set("model")).alias("names"))
+    contests = names.select("names", F.posexplode("names").alias("at", "model")).select("model", F.explode(F.concat(
+        F.array(F.lit(None).cast("string")), F.slice("names", F.col("at") + 2, F.size("names")))).alias("other_model"))
+
+    # Each row on its own, and beside the other models' rows for the same key.
+    others = rows.select(F.col("model").alias("other_model"), "key", "y", F.col("score").alias("other_score"))
+    two = rows.join(others, ["key", "y"]).where("model < other_model")
+    one = rows.withColumns({"other_model": F.lit(None).cast("string"), "other_score": F.lit(None).cast("double")})
+    sides = F.filter(F.array(F.struct(F.lit(1).alias("sign"), "score"),
+                             F.struct(F.lit(-1).alias("sign"), F.col("other_score").alias("score"))),
+                     lambda side: side["score"].isNotNull())
+    entries = one.unionByName(two).select("model", "other_model", "key", "y", F.explode(sides).alias("side")).select(
+        "model", "other_model", "key", "y", "side.*")
+
+    side = ["model", "other_model", "sign"]
+    counts = entries.groupBy(*side, "score").agg(F.count_if("y").alias("pos"), F.count_if(~F.col("y")).alias("neg"))
+    placed = ordered_scan(counts, side, [OrderKey("score")], sums=["pos", "neg"], totals=True, few_groups=True).select(
+        *[F.col(c).alias(f"placed_{c}") for c in [*side, "score"]],
+        F.try_divide(F.col("cum_neg") + F.col("neg") / 2, F.col("group_sum_neg")).alias("above"),
+        F.try_divide(F.col("group_sum_pos") - F.col("cum_pos") - F.col("pos") / 2, F.col("group_sum_pos")).alias("below"))
+    same = [F.col(c).eqNullSafe(F.col(f"placed_{c}")) for c in [*side, "score"]]
+    place = F.col("sign") * F.when(F.col("y"), F.col("above")).otherwise(F.col("below"))
+    per_key = entries.join(placed, same).groupBy("model", "other_model", "key", "y").agg(F.sum(place).alias("place"))
+
+    positive, negative = (F.when(F.col("y") == y, F.col("place")) for y in (True, False))
+    spread = per_key.groupBy(F.col("model").alias("m"), F.col("other_model").alias("o")).agg(
+        F.count(F.lit(1)).alias("loans"), F.avg(positive).alias("estimate"),
+        F.sqrt(F.var_samp(positive) / F.count_if("y") + F.var_samp(negative) / F.count_if(~F.col("y"))).alias("std_error"))
+    margin = 1.96 * F.col("std_error")
+    return contests.join(spread, F.col("model").eqNullSafe(F.col("m")) & F.col("other_model").eqNullSafe(F.col("o")),
+                         "left").select(
+        "model", "other_model", F.coalesce("loans", F.lit(0)).cast("long").alias("loans"), "estimate", "std_error",
+        (F.col("estimate") - margin).alias("lower"), (F.col("estimate") + margin).alias("upper"))
+
+
 def binned_roc_auc(df: DataFrame, keys: Sequence[str] = ("model",), label: str = "is_default",
                    score: str = "raw_score", num_bins: int = 1000) -> DataFrame:
     """ROC AUC from at most about ``num_bins`` thresholds per key.

@@ -80,6 +80,40 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.roc_auc(scored_rows(spark, data_dir))
 
 
+# Places by comparing all pairs of a defaulted and another loan.
+MODEL_AUC_COMPARISON_SQL = f"""WITH {SCORED_ROWS_SQL},
+s AS (SELECT model, loan_id, is_default, probability AS p FROM scored WHERE NOT isnan(probability)),
+names AS (SELECT DISTINCT model FROM s),
+c AS (SELECT model, NULL AS other_model FROM names
+      UNION ALL SELECT a.model, b.model FROM names a JOIN names b ON a.model < b.model),
+e AS (SELECT model, NULL AS other_model, loan_id, is_default, p, NULL AS q FROM s
+      UNION ALL SELECT a.model, b.model, a.loan_id, a.is_default, a.p, b.p
+      FROM s a JOIN s b ON a.loan_id = b.loan_id AND a.is_default = b.is_default AND a.model < b.model),
+w AS (SELECT d.model, d.other_model, d.loan_id AS d_id, n.loan_id AS n_id,
+        (CASE WHEN n.p < d.p THEN 1 WHEN n.p = d.p THEN 0.5 ELSE 0 END)
+        - (CASE WHEN d.q IS NULL THEN 0 WHEN n.q < d.q THEN 1 WHEN n.q = d.q THEN 0.5 ELSE 0 END) AS won
+      FROM e d JOIN e n ON d.model = n.model AND d.other_model IS NOT DISTINCT FROM n.other_model
+        AND d.is_default = 1 AND n.is_default = 0),
+v AS (SELECT model, other_model, avg(place) AS estimate, var_samp(place) / count(*) AS spread
+      FROM (SELECT model, other_model, avg(won) AS place FROM w GROUP BY model, other_model, d_id) GROUP BY ALL),
+u AS (SELECT model, other_model, var_samp(place) / count(*) AS spread
+      FROM (SELECT model, other_model, avg(won) AS place FROM w GROUP BY model, other_model, n_id) GROUP BY ALL),
+k AS (SELECT model, other_model, count(*) AS loans FROM e GROUP BY ALL)
+SELECT c.model, c.other_model, coalesce(loans, 0) AS loans, estimate, sqrt(v.spread + u.spread) AS std_error,
+  estimate - 1.96 * sqrt(v.spread + u.spread) AS lower, estimate + 1.96 * sqrt(v.spread + u.spread) AS upper
+FROM c LEFT JOIN k ON c.model = k.model AND c.other_model IS NOT DISTINCT FROM k.other_model
+LEFT JOIN v ON c.model = v.model AND c.other_model IS NOT DISTINCT FROM v.other_model
+LEFT JOIN u ON c.model = u.model AND c.other_model IS NOT DISTINCT FROM u.other_model"""
+
+
+def model_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is one model really better?  Intervals for each model's AUC and for each two models' difference.
+
+    A difference whose interval from ``lower`` to ``upper`` leaves out 0 is unlikely to be chance.
+    """
+    return M.auc_intervals(scored_rows(spark, data_dir))
+
+
 RAW_SCORED_ROWS_SQL = """scored AS (
   SELECT * EXCLUDE (__rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY model, loan_id ORDER BY scored_at DESC) AS __rn

@@ -121,8 +121,12 @@ SELECT from_state, to_state, count(*) AS moves,
 FROM n WHERE to_state IS NOT NULL GROUP BY from_state, to_state"""
 
 
-def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How loans move between arrears states from one month with an instalment to the next.
+def arrears_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's months with an instalment due, and its arrears at their end.
+
+    Returns ``loan_id``, ``month`` (its first day), ``unpaid`` (instalments due and not paid by
+    then) and ``state``: 'default' once the loan is declared in default, else '0', '1', '2' or
+    '3+' unpaid instalments.
 
     An instalment adds one to the loan's arrears in the month it is due and takes
     it back in the month it is paid; the running sum is what is unpaid at a month's end.
@@ -147,8 +151,15 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     unpaid = F.sum("change").over(order)
     state = (F.when(F.max("in_default").over(order), F.lit("default"))
              .when(unpaid >= 3, F.lit("3+")).otherwise(unpaid.cast("string")))
-    moves = (months.withColumn("from_state", state).where("is_due")
-             .withColumn("to_state", F.lead("from_state").over(order))
+    return (months.select("loan_id", "month", "is_due", unpaid.alias("unpaid"), state.alias("state"))
+            .where("is_due").drop("is_due"))
+
+
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How loans move between arrears states from one month with an instalment to the next."""
+    order = Window.partitionBy("loan_id").orderBy("month")
+    moves = (arrears_months(spark, data_dir)
+             .select(F.col("state").alias("from_state"), F.lead("state").over(order).alias("to_state"))
              .where(F.col("to_state").isNotNull())
              .groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("moves")))
     return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_state")))
