@@ -21,20 +21,24 @@ from creditlens.plans import (
     features,
     file_reports,
     lines,
+    loan_lives,
     model_studies,
     modeling,
     portfolio,
     quality,
     reports,
     risk,
+    scorecards,
     servicing,
+    summaries,
 )
 from creditlens.streaming import changes as stream_changes
 from creditlens.streaming import intake as stream_intake
 from creditlens.streaming import lines as stream_lines
 
 _MODULES = [reports, risk, portfolio, quality, features, lines, changes, modeling, evaluation,
-            file_reports, model_studies, servicing, stream_intake, stream_changes, stream_lines]
+            file_reports, model_studies, servicing, loan_lives, scorecards, summaries,
+            stream_intake, stream_changes, stream_lines]
 
 
 def available_jobs() -> dict:

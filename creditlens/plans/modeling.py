@@ -10,6 +10,11 @@ deduplication.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +34,7 @@ from creditlens.operators.models import MODELS, compare_models, scored
 from creditlens.plans.common import CURRENT_LOANS_SQL, loans, materialize
 from creditlens.plans.features import DECODED_LOAN_FEATURES_SQL
 from creditlens.plans.lines import parsed_lines
-from creditlens.schema import CATEGORY_COLUMNS, LABEL, LOAN_COLUMNS
+from creditlens.schema import CATEGORY_COLUMNS, LABEL, LOAN_COLUMNS, MODEL_INPUTS
 from creditlens.sources.csv_lines import good_lines
 from creditlens.sources.tables import cut_lineage, job_output_dir
 
@@ -171,6 +176,23 @@ def publish_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None
     return materialize(scores, f"{out}/loan_scores.parquet")
 
 
+def newly_landed_model(spark: SparkSession, data_dir: str) -> tuple[
+        LogisticRegressionModel, DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Logistic regression fitted on all labelled loans.
+
+    Returns the model, its training loans, and a function that adds the ``features`` vector to
+    decoded loans.
+    """
+    train = cut_lineage(prepared_loans(spark, data_dir).where(F.col(LABEL).isin(0, 1)))
+    indexer = fit_indexer(train)
+    vec = assembler()
+
+    def encode(rows: DataFrame) -> DataFrame:
+        return vec.transform(index_categories(rows, indexer))
+
+    return MODELS["logistic_regression"]().fit(encode(train)), train, encode
+
+
 def score_new_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score loans of newly landed CSV lines with logistic regression fitted on all labelled loans.
 
@@ -179,14 +201,32 @@ def score_new_loans(spark: SparkSession, data_dir: str, out_dir: str | None = No
     written to ``<out>/scores``.
     """
     out = job_output_dir(spark, "score_new_loans", out_dir)
-    train = cut_lineage(prepared_loans(spark, data_dir).where(F.col(LABEL).isin(0, 1)))
-    indexer = fit_indexer(train)
-    vec = assembler()
-    fitted = MODELS["logistic_regression"]().fit(vec.transform(index_categories(train, indexer)))
+    fitted, _, encode = newly_landed_model(spark, data_dir)
     parsed = materialize(parsed_lines(spark, data_dir), f"{out}/classified")
     parsed.where(F.col("kind") == "bad").select("file_name", "line_no", "value", "reason") \
         .write.mode("errorifexists").parquet(f"{out}/quarantine")
     new_rows = model_rows(good_lines(parsed), keep=("file_name", "line_no"))
-    predictions = fitted.transform(vec.transform(index_categories(new_rows, indexer)))
-    scores = scored(predictions, ["file_name", "line_no", "loan_id"])
+    scores = scored(fitted.transform(encode(new_rows)), ["file_name", "line_no", "loan_id"])
     return materialize(scores, f"{out}/scores")
+
+
+def default_risk_reasons(spark: SparkSession, data_dir: str, most: int = 3) -> DataFrame:
+    """The main reasons why a newly landed loan is predicted to default, for explaining the decision.
+
+    An input's contribution is what it adds to the log-odds of default compared with an
+    average training loan: its weight times the distance from the mean.  Each loan that
+    ``score_new_loans`` rates above 0.5 gets its largest contributions above 0, ties by name.
+    """
+    fitted, train, encode = newly_landed_model(spark, data_dir)
+    means = encode(train).select(Summarizer.mean(F.col("features"))).first()[0].tolist()
+    lines = model_rows(good_lines(cut_lineage(parsed_lines(spark, data_dir))), keep=("file_name", "line_no"))
+    risky = (fitted.transform(encode(lines)).withColumn("x", vector_to_array("features"))
+             .where(vector_to_array("probability")[1] > 0.5))
+    names = [*MODEL_INPUTS, *CATEGORY_COLUMNS]
+    # Ascending order: the largest contribution is the smallest number when negated.
+    added = F.array(*[F.struct((-(F.col("x")[i] - mean) * weight).alias("below"), F.lit(name).alias("feature"))
+                      for i, (name, mean, weight) in enumerate(zip(names, means, fitted.coefficients.tolist(), strict=True))])
+    main = F.slice(F.array_sort(F.filter(added, lambda part: part["below"] < 0)), 1, most)
+    return risky.select("file_name", "line_no", "loan_id", F.posexplode(main).alias("at", "part")).select(
+        "file_name", "line_no", (F.col("at") + 1).alias("rank"), "loan_id", "part.feature",
+        (-F.col("part.below")).alias("contribution"))

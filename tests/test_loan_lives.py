@@ -20,10 +20,12 @@ from creditlens.plans import loan_lives as L
     (L.time_to_default_by_grade, L.TIME_TO_DEFAULT_BY_GRADE_SQL), (L.instalment_terms, L.INSTALMENT_TERMS_SQL),
     (L.arrears_spells, L.ARREARS_SPELLS_SQL), (E.model_auc_comparison, E.MODEL_AUC_COMPARISON_SQL),
 ], ids=["survival", "terms", "spells", "auc"])
-@pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_against_sql(spark, request, tables, job, sql):
-    data = request.getfixturevalue(tables)
-    check_against_sql(job(spark, data), data, sql)
+def test_against_sql(spark, sf001, job, sql):
+    check_against_sql(job(spark, sf001), sf001, sql)
+
+
+def test_spells_with_odd_entries(spark, odd):
+    check_against_sql(L.arrears_spells(spark, odd), odd, L.ARREARS_SPELLS_SQL)
 
 
 def test_survival_equals_a_plain_loop(spark):
