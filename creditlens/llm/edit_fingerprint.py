@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm.common import stored
+from creditlens.operators.scan import OrderKey, ordered_scan
 from creditlens.sources.tables import read_table
 
 #: Sampled steps: all of the first so many, then as many of each next doubling of steps.
@@ -35,7 +36,7 @@ NONE = 255
 #: Bands of so many digits find candidates; from this likeness on they count as near.  A pair
 #: at that likeness escapes all bands with a probability below 2e-5.
 BANDS, BAND_DIGITS, NEAR = 96, 10, 0.8
-#: Fingerprints of a band beyond which it is compared in blocks, each pair of blocks in a task.
+#: Fingerprints of a group that one task compares with as many others.
 BAND_BLOCK = 4096
 
 _rng = np.random.default_rng(20)
@@ -236,26 +237,44 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", found("text").alias("fingerprint"))
 
 
-def _smallest_near(rows: list[tuple], near: float) -> Iterator[tuple[str, int, float]]:
-    """For fingerprints of a block, or of the second of two, the smallest id before theirs that is near.
+def _smallest_near(rows: list[tuple], near: float) -> Iterator[tuple[int, int, float]]:
+    """For each open fingerprint, the smallest id before its own of one that is near.
 
-    ``rows`` has whether it is of the second block, the id and the fingerprint.
+    ``rows`` has whether a fingerprint is asked about (open), whether others may be near it
+    (leading), its node, id and text.  Returns the node, the id found and their likeness.
     """
-    rows = sorted(rows, key=lambda r: r[1])
-    second, ids = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
-    digits = from_text([r[2] for r in rows])
-    open_, two = np.arange(len(rows)), second.any() and not second.all()
-    for at in range(len(rows)):
+    rows = sorted(rows, key=lambda r: r[3])
+    asked, leading = (np.array([r[i] for r in rows], bool) for i in (0, 1))
+    ids, digits = np.array([r[3] for r in rows], np.int64), from_text([r[4] for r in rows])
+    open_ = np.flatnonzero(asked)
+    for at in np.flatnonzero(leading):
         open_ = open_[ids[open_] > ids[at]]
         if not len(open_):
             return
-        others = open_[second[open_] != second[at]] if two else open_
-        alike = likeness(np.broadcast_to(digits[at], (len(others), digits.shape[1])), digits[others])
-        found = others[alike >= near]
-        for other, value in zip(found, alike[alike >= near], strict=True):
+        alike = likeness(np.broadcast_to(digits[at], (len(open_), digits.shape[1])), digits[open_])
+        for other, value in zip(open_[alike >= near], alike[alike >= near], strict=True):
             yield rows[other][2], int(ids[at]), float(value)
-        if len(found):
-            open_ = np.setdiff1d(open_, found, assume_unique=True)
+        open_ = open_[alike < near]
+
+
+def _gathered(nodes: DataFrame) -> DataFrame:
+    """Fingerprints that share a band, gathered at the first one of the band.
+
+    Near copies share most of their bands, whose first ones are few, so a fingerprint has a
+    handful of rows and not one for each band.  ``seq`` numbers those gathered at one
+    ``hub`` by id; the ordered scan does so without sending a large group to one task.
+    """
+    @F.pandas_udf("array<long>")
+    def banded(texts: pd.Series) -> pd.Series:
+        return pd.Series([row for at in range(0, len(texts), 256)
+                          for row in bands(from_text(texts.iloc[at:at + 256].tolist()))], dtype=object)
+
+    band = Window.partitionBy("band")
+    placed = nodes.select("node", "first", F.explode(banded("fingerprint")).alias("band"))
+    members = (placed.select("node", "first", F.min(F.struct("first", "node")).over(band)["node"].alias("hub"),
+                             F.count(F.lit(1)).over(band).alias("size"))
+               .where("size > 1").select("hub", "node", "first").distinct())
+    return ordered_scan(members, ["hub"], [OrderKey("first"), OrderKey("node")])
 
 
 def near_duplicates(prints: DataFrame, near: float = NEAR) -> DataFrame:
@@ -264,56 +283,61 @@ def near_duplicates(prints: DataFrame, near: float = NEAR) -> DataFrame:
     ``prints`` has ``doc_id`` and ``fingerprint``.  All distinct fingerprints that share
     a band are compared, so a document is found by any near duplicate before it and not
     only by the first of a group.  Rows that repeat an id count as one document; rows
-    without an id and empty texts have no near duplicates.
+    without an id and empty texts have no near duplicates.  An empty table gives an empty result.
     Returns ``doc_id``, ``near_id`` and ``likeness``.
+
+    Large groups are compared in rounds.  In each, the next ``BAND_BLOCK`` fingerprints by id lead:
+    they go to the tasks that hold the others, again so many each.  What is found needs no
+    further round, so a group of near copies mostly takes one and moves twice at most.
     """
     named = stored(prints.where("doc_id is not null and fingerprint != ''")
                    .select(F.col("doc_id").cast("long"), "fingerprint"), "edit-prints")
     # Equal fingerprints are one node, named by a hash.
     nodes = stored(named.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
                    .withColumn("node", F.xxhash64("fingerprint")), "edit-nodes")
-
-    @F.pandas_udf("array<long>")
-    def banded(texts: pd.Series) -> pd.Series:
-        return pd.Series([row for at in range(0, len(texts), 256)
-                          for row in bands(from_text(texts.iloc[at:at + 256].tolist()))], dtype=object)
-
-    band = Window.partitionBy("band")
-    # Bands that gather the same nodes are one group.
-    groups = (nodes.select("node", F.explode(banded("fingerprint")).alias("band"))
-              .select("node", F.count(F.lit(1)).over(band).alias("size"),
-                      F.bit_xor("node").over(band).alias("group"))
-              .where("size > 1").distinct())
-    parts = F.ceil(F.col("size") / BAND_BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    key = ["group", "size", "low", "high"]
-    placed = (groups.withColumn("parts", parts).withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("node", "group", "size", F.least("own", "other").alias("low"),
-                      F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("second"))
-              .join(nodes.select("node", "first", "fingerprint"), "node"))
+    texts = nodes.select("node", "fingerprint")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, rows = None, []
-        columns = ["fingerprint", "near_id", "likeness"]
+
+        def found() -> pd.DataFrame:
+            return pd.DataFrame([(group[0], *link) for link in _smallest_near(rows, near)],
+                                columns=["hub", "node", "near_id", "likeness"])
+
         for batch in batches:
-            found = []
-            for *name, second, first, text in zip(*(batch[c] for c in [*key, "second", "first", "fingerprint"]),
-                                                  strict=True):
-                if name != group:
-                    found.extend(_smallest_near(rows, near))
-                    group, rows = name, []
-                rows.append((second, first, text))
-            yield pd.DataFrame(found, columns=columns).astype({"near_id": "int64", "likeness": "float64"})
-        yield (pd.DataFrame(list(_smallest_near(rows, near)), columns=columns)
-               .astype({"near_id": "int64", "likeness": "float64"}))
+            for hub, task, *row in zip(*(batch[c] for c in ["hub", "task", "open", "leading", "node", "first", "fingerprint"]),
+                                       strict=True):
+                if (hub, task) != group:
+                    if rows:
+                        yield found()
+                    group, rows = (hub, task), []
+                rows.append(row)
+        if rows:
+            yield found()
+
+    members = stored(_gathered(nodes).select("hub", "node", "first", F.floor((F.col("seq") - 1) / BAND_BLOCK).cast("int").alias("block"),
+                                             F.lit(True).alias("open")), "edit-members")
+    links, number = None, 0
+    while links is None or not members.where("open").isEmpty():
+        last = members.where("open").groupBy("hub").agg(F.max("block").alias("last"))
+        leading = F.col("block") == number
+        tasks = F.when(leading, F.sequence(F.lit(number), "last")).otherwise(F.array("block"))
+        dealt = (members.join(last, "hub").where(leading | F.col("open"))
+                 .select("hub", "node", "first", "block", "open", leading.alias("leading"), F.explode(tasks).alias("task"))
+                 .withColumn("open", F.col("open") & (F.col("block") == F.col("task"))).join(texts, "node"))
+        found = stored(dealt.repartition("hub", "task").sortWithinPartitions("hub", "task")
+                       .mapInPandas(compared, "hub long, node long, near_id long, likeness double"), "edit-links")
+        links = found if links is None else links.union(found)
+        # Those found still lead in their own round, since others may be near them only.
+        known = found.select("hub", "node", F.lit(True).alias("known"))
+        members = stored(members.where(F.col("block") > number).join(known, ["hub", "node"], "left")
+                         .select("hub", "node", "first", "block", (F.col("open") & F.col("known").isNull()).alias("open")),
+                         "edit-members")
+        number += 1
 
     best = F.min(F.struct("near_id", "likeness")).alias("best")
-    links = (placed.repartition(*key).sortWithinPartitions(*key)
-             .mapInPandas(compared, "fingerprint string, near_id long, likeness double")
-             .groupBy("fingerprint").agg(best))
     same = F.struct(F.col("first").alias("near_id"), F.lit(1.0).alias("likeness"))
-    known = (nodes.join(links, "fingerprint", "left").where("n > 1 or best is not null")
+    known = (nodes.join(links.groupBy("node").agg(best), "node", "left").where("n > 1 or best is not null")
              .select("fingerprint", F.coalesce("best", same).alias("best")))
     return (named.join(known, "fingerprint").select("doc_id", "best.*").where("near_id < doc_id")
             .groupBy("doc_id").agg(best).select("doc_id", "best.*"))
