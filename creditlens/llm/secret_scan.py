@@ -128,7 +128,7 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     judged = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     kind = "array<struct<start:int,order:int,kind:string,end:int>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
+    none = F.array().cast(kind)
 
     def step(state: Column, match: Column) -> Column:
         begin = state["at"] + F.length(match["between"])
@@ -139,10 +139,30 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
                       F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), kept.alias("spans"))
 
+    def moved(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), span["order"].alias("order"), span["kind"].alias("kind"),
+                        (span["end"] + by).alias("end"))
+
+    def joined(state: Column, part: Column) -> Column:
+        spans = F.transform(part["spans"], lambda span: moved(span, state["at"]))
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["spans"], F.array(spans)).alias("spans"))
+
+    def located(found: Column) -> Column:
+        # Each step copies the spans before it, so a fold over all matches would take quadratic
+        # time.  Slices are folded apart, and as many slices as each has matches are joined.
+        size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(found))).cast("int"))
+        last = F.greatest(F.lit(0), F.floor((F.size(found) - 1) / size).cast("int"))
+        empty = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        parts = F.transform(F.sequence(F.lit(0), last),
+                            lambda i: F.aggregate(F.slice(found, i * size + 1, size), empty, step))
+        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("spans"))
+        return F.aggregate(parts, nothing, joined, lambda state: F.flatten(state["spans"]))
+
     # The text after the last match has no match beside it.
     matches = F.filter(F.arrays_zip(between.alias("between"), whole.alias("whole"),
                                     judged.alias("judged")), lambda m: m["whole"].isNotNull())
-    return F.aggregate(matches, start, step, lambda state: state["spans"])
+    # Within a function of an array's entry, the matches are found once and not at each use.
+    return F.transform(F.array(matches), located)[0]
 
 
 def scan(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
@@ -150,7 +170,7 @@ def scan(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
 
     Spans are ordered by start, then by the order of ``rules``.  A null text
     counts as empty.  Repeated rows keep their row each; a document without an id
-    can't be in the index and is searched for every rule.
+    can't be in the index and is searched for every rule.  An empty table gives an empty result.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     indexed = [r for r in rules if trigram_query(r.pattern)]

@@ -50,7 +50,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     the smallest id is a response and the others revisit it; shorter payloads are
     all responses.  A null html is an empty payload, a null url leaves the target
     out.  Rows that repeat the smallest id, and rows without an id among
-    themselves, are responses too.  Each task writes one gzip stream.
+    themselves, are responses too.  Each task writes one gzip stream; an empty table gives
+    streams without records.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     pages = pages.withColumn("digest", payload_digest(F.col("payload")))
@@ -200,10 +201,12 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     Returns ``page_id``, size and digest of the full payload (checked against the
     bytes of responses), ``record_type``, ``refers_to``, where the record lies,
-    and with ``payloads`` the payload itself (empty for revisits).
+    and with ``payloads`` the payload itself (empty for revisits).  Without records the
+    result is empty.
     """
-    files = (spark.read.format("binaryFile").load(f"{path}/offsets=0")
-             .select(F.col("path"), F.col("content")))
+    # Read by the folder above, which is there even if no archive is.
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+             .where(F.contains("path", F.lit("/offsets=0/"))).select("path", "content"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
@@ -223,6 +226,30 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     return found if payloads else found.drop("payload")
 
 
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """Where each record below ``path`` lies: its id ``record``, ``archive``, ``offset`` and ``length``."""
+    entries = spark.read.option("recursiveFileLookup", True).option("lineSep", "\0").text(path).where(
+        F.contains("_metadata.file_path", F.lit("/offsets=1/")))
+    archive = F.replace("_metadata.file_path", F.lit("/offsets=1/"), F.lit("/offsets=0/"))
+    return entries.select(F.from_json("value", "record string, offset long, length long").alias("entry"),
+                          archive.alias("archive")).select("entry.record", "archive", "entry.offset", "entry.length")
+
+
+def fetch_record(spark: SparkSession, archive: str, offset: int, length: int) -> bytes:
+    """One record by its entry in the index, without reading the rest of its archive.
+
+    This is for looking up single pages; it reads in the calling process, from any store that Spark reaches.
+    """
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(archive))
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        stream.seek(offset)
+        return gzip.decompress(bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream, length)))
+    finally:
+        stream.close()
+
+
 def _typed(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
     """Rows as a frame whose ids stay exact beside nulls."""
     return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
