@@ -107,7 +107,7 @@ def shard(docs: DataFrame, keep: Sequence[str] | None = None, shards: int = SHAR
         within = Window.partitionBy("shard", "part").orderBy("order")
         return (placed.withColumn("shard", shard_of(F.col("group")))
                 .withColumn("number", F.row_number().over(within) - 1)
-                .join(F.broadcast(offsets), ["shard", "part"])
+                .join(offsets, ["shard", "part"])
                 .select("row", "size", "shard", (F.col("before") + F.col("number")).alias("slot")))
 
     line = Window.partitionBy("shard").orderBy("group", "part")
