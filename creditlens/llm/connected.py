@@ -14,7 +14,8 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has the long columns ``a`` and ``b``, in any order.  Each round hangs
     every node's larger neighbours, then its smaller ones, on the smallest node
     beside it, until all components are stars; chains shorten by half a round.
-    Links are only ever counted and summed by the driver.
+    Links are only ever counted and summed by the driver.  Smallest nodes are written before
+    they are joined, so that Spark can broadcast few and split the links of a busy node.
     """
     links = stored(links.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
@@ -26,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
                 links.select("b", "b").distinct())
         before = now
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
         larger = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                   .distinct())
         least = larger.groupBy("a").agg(F.min("b").alias("m"))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.common import may_be_among, stored
@@ -27,7 +27,7 @@ from creditlens.sources.tables import read_table
 HASHES, ESCAPE = 256, 1e-7
 #: Characters that are hashed at once.
 BLOCK = 2 << 20
-#: Characters of a gathered group beyond which it is joined in parts, each pair of parts in a task.
+#: Characters of a gathered group beyond which it is joined in parts.
 GROUP_CHARS = 32 << 20
 LEAF, BRANCHES = 16, 8
 
@@ -215,22 +215,12 @@ def _joined(nodes: list[tuple[int, bool, np.ndarray]], percent: int) -> Iterator
     yield from similar_links(trees[0], trees[-1], percent)
 
 
-def verified_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Join the texts of each group exactly.
+def _links(placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between the texts of each ``component`` and ``task``, as ``a`` and ``b``.
 
-    ``texts`` has ``node``, ``text`` and ``component``, the gathered group.  Groups of
-    more than ``GROUP_CHARS`` characters are cut into parts, and every two parts meet
-    in a task of their own, so no task holds a whole large group.
+    If some of them are ``second``, only links between those and the others are looked for.
     """
-    sizes = (texts.groupBy("component").agg(F.sum(F.length("text")).alias("chars"))
-             .select("component", F.ceil((F.col("chars") + 1) / GROUP_CHARS).cast("int").alias("parts")))
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    placed = (texts.join(stored(sizes, "shingle-groups"), "component").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("component", F.least("own", "other").alias("first"),
-                      F.greatest("own", "other").alias("last"),
-                      (F.col("own") > F.col("other")).alias("second"), "node", "text"))
-    key = ["component", "first", "last"]
+    key = ["component", "task"]
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, nodes, links = None, [], []
@@ -248,7 +238,48 @@ def verified_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
             links = []
         yield pd.DataFrame(list(_joined(nodes, percent)), columns=["a", "b"], dtype="int64")
 
-    return placed.repartition(*key).sortWithinPartitions(*key).mapInPandas(join, "a long, b long")
+    return (placed.select(*key, "second", "node", "text").repartition(*key).sortWithinPartitions(*key)
+            .mapInPandas(join, "a long, b long"))
+
+
+def verified_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that connect all texts of each group that similar ones join.
+
+    ``texts`` has ``node``, ``text`` and ``component``, the gathered group.  Groups of more than
+    ``GROUP_CHARS`` characters are cut into parts.  At first every part meets the first one.
+    In a group of near copies that already connects almost all texts.  What could still be
+    missing are links of the few outside the largest class that was found, so only they
+    meet every part.  No task holds more than two parts, and near copies move a few times
+    however many there are.
+    """
+    def parts_of(chars: str) -> Column:
+        return F.ceil((F.col(chars) + 1) / GROUP_CHARS).cast("int")
+
+    sizes = stored(texts.groupBy("component").agg(F.sum(F.length("text")).alias("chars"))
+                   .select("component", parts_of("chars").alias("parts")), "shingle-groups")
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    placed = texts.join(sizes, "component").withColumn("own", own)
+    tasks = F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))
+    links = stored(_links(placed.withColumns({"task": F.explode(tasks), "second": F.lit(False)}), width, percent),
+                   "shingle-links")
+    if sizes.where("parts > 1").isEmpty():
+        return links
+
+    classes = components(links).withColumnRenamed("component", "class")
+    large = stored(placed.where("parts > 1").select("component", "node", F.length("text").alias("chars"))
+                   .join(classes, "node", "left").withColumn("class", F.coalesce("class", "node")), "shingle-large")
+    by_class = large.groupBy("component", "class").agg(F.sum("chars").alias("chars"))
+    main = stored(by_class.groupBy("component").agg(
+        F.max_by("class", F.struct("chars", "class")).alias("main"), (F.sum("chars") - F.max("chars")).alias("chars"))
+        .where("chars > 0").select("component", "main", parts_of("chars").alias("left_parts")), "shingle-main")
+    left = large.join(main, "component").where(F.col("class") != F.col("main")).select(
+        "node", F.pmod(F.xxhash64("node", F.lit(1)), F.col("left_parts")).cast("int").alias("left_part"))
+    rest = placed.join(main, "component")
+    everyone = rest.select("component", "node", "text", F.lit(False).alias("second"), F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("left_parts") - 1), lambda i: i * F.col("parts") + F.col("own"))).alias("task"))
+    others = rest.join(left, "node").select("component", "node", "text", F.lit(True).alias("second"), F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.col("left_part") * F.col("parts") + j)).alias("task"))
+    return links.union(_links(everyone.union(others), width, percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
