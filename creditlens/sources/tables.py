@@ -72,14 +72,6 @@ def job_output_dir(spark: SparkSession, job: str, out_dir: str | None = None) ->
     return f"{output_root(spark)}/creditlens/{job}/run-{uuid.uuid4().hex}"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for streaming progress and lineage cuts."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        return output_root(spark)
-    return root.rstrip("/")
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, set from the output root only if unset."""
     sc = spark.sparkContext
