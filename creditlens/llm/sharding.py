@@ -2,8 +2,9 @@
 
 Texts are put in the order of a hash, and neighbours form atomic groups, a fixed
 number in all.  The smallest shard capacity that still fits is found by binary
-search over the ordered group sizes, each time filling shards greedily; the
-collection is cut there.  The driver only sees one number for each group.
+search over the ordered group sizes, each time filling shards greedily.  No shard exceeds
+it, and within it each cut comes as near to a fair share as it can.  The driver only
+sees one number for each group.
 """
 
 from __future__ import annotations
@@ -24,37 +25,55 @@ GROUPS = 16384
 PARTS = 16
 
 
-def _cuts(sizes: np.ndarray, capacity: int, shards: int) -> list[int] | None:
-    """First group of each shard if every shard is filled up to ``capacity``; None if too small."""
-    ends, starts, at = np.cumsum(sizes), [], 0
-    while at < len(sizes):
-        if len(starts) == shards:
-            return None
-        starts.append(at)
-        filled = ends[at - 1] if at else 0
-        after = int(np.searchsorted(ends, filled + capacity, side="right"))
-        if after == at:
-            return None
-        at = after
-    return starts
+def _shards_filled(sums: np.ndarray, capacity: int) -> int:
+    """Number of shards if each is filled up to ``capacity``, from running sums that start at 0."""
+    at, filled = 0, 0
+    while at < len(sums) - 1:
+        at = int(np.searchsorted(sums, sums[at] + capacity, side="right")) - 1
+        filled += 1
+    return filled
+
+
+def _fair_share(sizes: np.ndarray, shards: int) -> float:
+    """Even share of all sizes but those that exceed it, which fill a shard each."""
+    large = 0
+    while True:
+        share = sizes[sizes.argsort()[:len(sizes) - large]].sum() / (shards - large)
+        more = int((sizes > share).sum())
+        if more <= large or more >= shards:
+            return share
+        large = more
 
 
 def minimax_cuts(sizes: Sequence[int], shards: int) -> list[int]:
     """Cut ordered ``sizes`` into at most ``shards`` runs whose largest sum is as small as can be.
 
+    One large size doesn't make other runs large too: they share the rest evenly.
     Returns the index at which each run starts.
     """
     sizes = np.asarray(sizes, dtype=np.int64)
     if not len(sizes):
         return []
-    low, high = int(max(sizes.max(), -(-sizes.sum() // shards))), int(sizes.sum())
+    sums = np.concatenate(([0], np.cumsum(sizes)))
+    low, high = int(max(sizes.max(), -(-sums[-1] // shards))), int(sums[-1])
     while low < high:
         middle = (low + high) // 2
-        if _cuts(sizes, middle, shards) is None:
+        if _shards_filled(sums, middle) > shards:
             low = middle + 1
         else:
             high = middle
-    return _cuts(sizes, low, shards)
+    # For each start, how far one shard reaches, and how many shards the rest needs.
+    reach = np.searchsorted(sums, sums[:-1] + low, side="right") - 1
+    needed = np.zeros(len(sums), int)
+    for i in range(len(sizes) - 1, -1, -1):
+        needed[i] = needed[reach[i]] + 1
+    starts, at = [], 0
+    while at < len(sizes):
+        starts.append(at)
+        left = shards - len(starts)
+        nearest = int(np.abs(sums - sums[at] - _fair_share(sizes[at:], left + 1)).argmin())
+        at = min(max(nearest, at + 1, int((needed <= left).argmax())), int(reach[at]))
+    return starts
 
 
 def written_order(docs: DataFrame) -> tuple[Column, Column]:
@@ -77,8 +96,8 @@ def shard(docs: DataFrame, keep: Sequence[str] | None = None, shards: int = SHAR
     and ``slot``, its place in the shard from 0 without gaps.
 
     Equal texts share a shard; null texts count as equal to each other.  If one
-    text's copies outweigh a fair share, their shard is that much larger, and
-    trailing shards may stay empty.  Repeated rows get slots of their own.  An
+    text's copies outweigh a fair share, their shard is that much larger, and the
+    others share the rest evenly.  Few texts may leave trailing shards empty.  Repeated rows get slots of their own.  An
     empty table gives an empty result.
 
     ``order`` may give the order of slots within each shard: an integer that parts the
