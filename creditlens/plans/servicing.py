@@ -15,13 +15,23 @@ from creditlens.plans.common import CURRENT_LOANS_SQL, loans, materialize
 from creditlens.sources.tables import cut_lineage, job_output_dir, read_payments, read_scores
 
 
+#: About how many ledger entries a task takes, so that its memory does not grow with the ledger.
+TASK_ENTRIES = 500_000
+
+
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger entries, repeated sends once, partitioned by loan.
 
     Copies of an entry belong to one loan, so the loan's partitioning serves both
-    the removal of copies and all later work per loan: one shuffle in all.
+    the removal of copies and all later work per loan: one shuffle in all.  A large ledger
+    gets more partitions instead of larger ones.
     """
-    entries = read_payments(spark, data_dir).repartition("loan_id")
+    payments = read_payments(spark, data_dir)
+    parts = payments.count() // TASK_ENTRIES + 1
+    if parts > spark.sparkContext.defaultParallelism:
+        entries = payments.repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), "loan_id")
+    else:
+        entries = payments.repartition("loan_id")
     return entries.dropDuplicates(["loan_id", "payment_id"])
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 from conftest import check_against_sql
+from pyspark.sql import functions as F
 
 from creditlens.plans import changes as Ch
 from creditlens.plans import servicing as S
@@ -39,3 +40,12 @@ def test_arrears_on_made_up_entries(spark, tmp_path):
              for r in S.delinquency_roll_rates(spark, str(tmp_path)).collect()}
     assert moves == {("0", "1"): (1, 0.5), ("1", "1"): (1, 0.5), ("1", "0"): (1, 0.5),
                      ("0", "default"): (1, 0.5), ("default", "default"): (1, 1.0)}
+
+
+def test_a_larger_ledger_gets_more_partitions_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "TASK_ENTRIES", 100)
+    (spark.range(6000).selectExpr("id payment_id", "id % 2000 loan_id", "'instalment' kind", "DATE'2021-01-01' due_on",
+                                  "DATE'2021-01-02' paid_on", "1D amount", "1D principal")
+     .write.parquet(f"{tmp_path}/loan_payments.parquet"))
+    per_task = [r["count"] for r in S.ledger(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6000 and max(per_task) < 300
