@@ -3,6 +3,7 @@
 import random
 from datetime import date
 
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from creditlens.functions.decoders import month_index_from_date
 from creditlens.operators.aggregates import histogram, rank_by_count, share_by
 from creditlens.operators.cleaning import exclude_values
 from creditlens.operators.features import feature_columns, split
+from creditlens.operators.models import scored
 from creditlens.operators.scan import OrderKey, ordered_scan
 from creditlens.schema import LOAN_COLUMNS, MODEL_INPUTS
 from creditlens.sources.csv_lines import read_fields
@@ -102,3 +104,10 @@ def test_ordered_scan_keeps_large_ids_and_null_groups(spark):
     assert found.agg(F.max("seq")).first()[0] == 25_000
     assert found.where(F.col("prev_id") != F.col("id") - 1).count() == 0
     assert found.where("prev_id is null").count() == 1
+
+
+def test_testing_scores_for_null_does_not_score_twice(spark):
+    predictions = spark.createDataFrame([(1, Vectors.dense(0.25, 0.75))], ["loan_id", "probability"])
+    scores = scored(predictions, ["loan_id"]).where("probability IS NOT NULL")
+    assert "Filter" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in scores.collect()] == [(1, 0.75, 1.0)]
