@@ -73,3 +73,16 @@ def test_score_new_loans(spark, sf001, out_dir):
     labelled = scores.join(good.select("file_name", "line_no", "is_default"),
                            ["file_name", "line_no"]).where("is_default IN (0, 1)")
     assert roc_auc(labelled.withColumn("model", F.lit("lr"))).first()["auc"] >= 0.70
+
+
+def test_training_rows_lie_in_few_partitions(spark, sf0001):
+    most = 4 * spark.sparkContext.defaultParallelism
+    before = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", most + 8)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        train, _ = Mo.encoded_split(spark, sf0001)
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)
+    assert train.rdd.getNumPartitions() == most
