@@ -81,3 +81,22 @@ def test_feature_drift_equals_brute_force(spark, sf0001):
         want = sum((b - a) * math.log(b / a) for a, b in zip(*counts))
         assert (r["old_loans"], r["new_loans"]) == (len(before), len(after))
         assert math.isclose(r["psi"], want, abs_tol=1e-9), name
+
+
+def test_both_encodings_are_fitted_on_few_partitions(spark, sf0001, monkeypatch):
+    most, found, compare = 4 * spark.sparkContext.defaultParallelism, [], S.compare_models
+
+    def compared(train, test):
+        found.append(train.rdd.getNumPartitions())
+        return compare(train, test, {"decision_tree": Mo.MODELS["decision_tree"]()})
+
+    monkeypatch.setattr(S, "compare_models", compared)
+    before = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", most + 8)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        S.encoding_comparison(spark, sf0001)
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)
+    assert found == [most, most]
